@@ -7,6 +7,8 @@ the seven columns a broker consumer sees (``key``, ``value``, ``topic``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.schemas import MESSAGE
@@ -34,12 +36,17 @@ def read_messages(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame
 def read_message_stream(
     spark: SparkSession, tables_dir: str, topic: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """Replay a topic's message table as a stream of files, oldest file first."""
-    return (
-        spark.readStream.schema(MESSAGE)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(table_path(tables_dir, MESSAGE_TABLES[topic]))
-    )
+    """Replay a topic's message table as a stream of files, oldest file first.
+
+    The table may be one file or a folder of files; new files that land later
+    are picked up by a running query.
+    """
+    path = table_path(tables_dir, MESSAGE_TABLES[topic])
+    reader = spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        folder, name = os.path.split(path)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
