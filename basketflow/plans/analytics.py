@@ -164,3 +164,39 @@ def delivery_minutes_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 def heavy_hitter_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour, the items holding at least 5% of units sold."""
     return approx.heavy_hitter_items(line_items(clean_orders(spark, tables_dir)))
+
+
+def delivery_minutes_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted promised delivery minutes for held-out orders."""
+    from basketflow.operators import models
+
+    return models.delivery_minutes_model(pair_rows(clean_orders(spark, tables_dir), clean_deliveries(spark, tables_dir)))
+
+
+def cart_conversion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion scores for held-out carts from a model trained on the rest."""
+    from basketflow.operators import models
+
+    return models.cart_conversion_model(_journeys(spark, tables_dir, ["location", "items", "cart_total"]))
+
+
+def item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five recommended items per customer from purchase history."""
+    from basketflow.operators import models
+
+    orders = dedup_orders_by_id(spark, tables_dir)
+    return models.item_recommendations(line_items(orders, keep=("user_id",)))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers clustered by spend, frequency, recency and basket mix."""
+    from basketflow.operators import models
+
+    return models.customer_segments(_journeys(spark, tables_dir), dedup_orders_by_id(spark, tables_dir))
+
+
+def store_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast hourly orders per store for the next day."""
+    from basketflow.operators import models
+
+    return models.store_demand_forecast(dedup_orders_by_id(spark, tables_dir))
