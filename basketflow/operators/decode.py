@@ -48,7 +48,11 @@ def decode_messages(
     schema: T.StructType,
     keep: tuple[str, ...] = ("partition", "offset"),
 ) -> DataFrame:
-    """One typed row per message, message columns in ``keep`` copied first."""
-    return messages.select(
-        *[F.col(c) for c in keep], parse_event("value", schema).alias("_event")
-    ).select(*keep, "_event.*")
+    """One typed row per message, message columns in ``keep`` copied first.
+
+    The parsed struct is unpacked by a generator (``inline`` of a one-element
+    array), which filters on event fields cannot be pushed beneath; so each
+    message is parsed once even when a validation filter follows.
+    """
+    event = F.array(parse_event("value", schema))
+    return messages.select(*[F.col(c) for c in keep], F.inline(event))

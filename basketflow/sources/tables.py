@@ -28,9 +28,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it has fewer splits than cores.
+
+    A large table already scans in many more splits than there are cores and
+    passes through untouched; a table stored as a few unsplittable files
+    would otherwise decode its JSON in a few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     """The message table of one topic (``carts``, ``orders`` or ``deliveries``)."""
-    return read_table(spark, tables_dir, MESSAGE_TABLES[topic])
+    return spread(read_table(spark, tables_dir, MESSAGE_TABLES[topic]))
 
 
 def read_message_stream(
