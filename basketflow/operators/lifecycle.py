@@ -108,3 +108,39 @@ def delivery_performance(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
 def delivery_minutes(joined: DataFrame) -> DataFrame:
     """Add ``minutes`` = delivery_timestamp - order_timestamp to joined rows."""
     return joined.withColumn("minutes", minutes_between("order_timestamp", "delivery_timestamp"))
+
+
+def _stage(time_col: str, speed_col: str = "delivery_speed"):
+    return F.struct(
+        F.col(time_col).isNull().alias("_n"),
+        F.col(time_col).alias("_t"),
+        F.col(speed_col).alias("speed"),
+    )
+
+
+def status_updates(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Partial status rows per event: (order_id, order stage, delivery stage)."""
+    stage_type = "struct<_n:boolean,_t:timestamp,speed:string>"
+    o = orders.where(F.col("order_id").isNotNull()).select(
+        "order_id", _stage("order_timestamp").alias("ordered"), F.lit(None).cast(stage_type).alias("delivered")
+    )
+    d = deliveries.where(F.col("order_id").isNotNull()).select(
+        "order_id", F.lit(None).cast(stage_type).alias("ordered"), _stage("delivery_timestamp").alias("delivered")
+    )
+    return o.unionByName(d)
+
+
+def fold_status(updates: DataFrame) -> DataFrame:
+    """One current row per order_id from any set of status updates.
+
+    The fold takes the earliest stage of each kind, so it is commutative and
+    idempotent: replaying, reordering or re-batching updates gives the same table.
+    """
+    folded = updates.groupBy("order_id").agg(F.min("ordered").alias("o"), F.min("delivered").alias("d"))
+    return folded.select(
+        "order_id",
+        F.when(F.col("d").isNotNull(), F.lit("Delivered")).otherwise(F.lit("Pending")).alias("status"),
+        F.col("o._t").alias("ordered_at"),
+        F.col("d._t").alias("delivered_at"),
+        F.when(F.col("o").isNotNull(), F.col("o.speed")).otherwise(F.col("d.speed")).alias("delivery_speed"),
+    )

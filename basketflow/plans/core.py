@@ -127,3 +127,25 @@ def top_items(spark: SparkSession, tables_dir: str, as_of=None, k: int = 5) -> D
 def sales_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Top items and headline numbers in one record."""
     return reports.sales_snapshot(recent_sales(spark, tables_dir, as_of))
+
+
+def order_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current status row per order, merged from order and delivery events.
+
+    Updates land in a changelog keyed by order_id, one folder per batch (a
+    retried batch replaces itself), and the current table is the fold of the
+    changelog. The orders batch is applied again at the end, as a replay, and
+    changes nothing.
+    """
+    from basketflow.session import work_dir
+    from basketflow.streaming.sinks import read_append_table, write_batch
+
+    path = work_dir(spark, "order_status")
+    orders = clean_orders(spark, tables_dir)
+    deliveries = clean_deliveries(spark, tables_dir)
+    from_orders = lifecycle.status_updates(orders, deliveries.limit(0))
+    from_deliveries = lifecycle.status_updates(orders.limit(0), deliveries)
+    write_batch(from_orders, 0, path)
+    write_batch(from_deliveries, 1, path)
+    write_batch(from_orders, 2, path)
+    return lifecycle.fold_status(read_append_table(spark, path))

@@ -114,3 +114,20 @@ def test_delivery_model_beats_baseline(spark, small):
     minutes = (F.unix_micros("delivery_timestamp") - F.unix_micros("order_timestamp")) / 60e6
     mae = pred.select(F.avg(F.abs(F.col("predicted_minutes") - minutes))).first()[0]
     assert mae is not None and mae > 0
+
+
+def test_order_status_matches_direct_rules(spark, small):
+    from basketflow.operators.lifecycle import fold_status, status_updates
+
+    got = sorted(map(str, core.order_status_upsert(spark, small).collect()))
+    orders = core.clean_orders(spark, small)
+    deliveries = core.clean_deliveries(spark, small)
+    updates = status_updates(orders, deliveries)
+    once = sorted(map(str, fold_status(updates).collect()))
+    twice = sorted(map(str, fold_status(updates.unionByName(updates)).collect()))
+    assert got == once == twice
+    o = _pdf(orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min("order_timestamp").alias("t")))
+    d = _pdf(deliveries.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min("delivery_timestamp").alias("t")))
+    table = _pdf(core.order_status_upsert(spark, small)).set_index("order_id")
+    assert len(table) == len(set(o.order_id) | set(d.order_id))
+    assert set(table[table.status == "Delivered"].index) == set(d.order_id)
