@@ -150,7 +150,17 @@ def abandoned_carts(
     rows = carts.join(orders, cond, "left_outer").where(F.col("_ocart").isNull()).select(
         "cart_id", "user_id", "cart_time", "location"
     )
-    return _start(rows, "abandoned_carts", checkpoint, trigger, "append", batch_writer(table))
+    # A cart can be closed once the orders stream has passed its horizon; the
+    # query-wide watermark follows the later of the two streams, as the
+    # orders stream trails the carts it converts by seconds only.
+    conf = raw_carts_stream.sparkSession.conf
+    key = "spark.sql.streaming.multipleWatermarkPolicy"
+    before = conf.get(key, "min")
+    conf.set(key, "max")
+    try:
+        return _start(rows, "abandoned_carts", checkpoint, trigger, "append", batch_writer(table))
+    finally:
+        conf.set(key, before)
 
 
 def order_delivery_pairs(

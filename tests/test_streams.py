@@ -100,3 +100,28 @@ def test_stream_equals_batch(spark, small):
     got = sorted(map(str, streams.ingest_raw_deliveries(spark, small, lateness="8 days").collect()))
     want = sorted(map(str, core.clean_deliveries(spark, small).select("order_id", "delivery_timestamp", "delivery_speed", "status").collect()))
     assert got == want
+
+
+def test_abandoned_stream_against_rule(spark, small):
+    import pandas as pd
+
+    from basketflow.plans import core, streams
+
+    carts = pd.DataFrame([r.asDict() for r in core.clean_carts(spark, small).select("cart_id", "timestamp").collect()])
+    orders = pd.DataFrame([r.asDict() for r in core.clean_orders(spark, small).select("cart_id", "order_timestamp").collect()])
+    carts = carts[carts.timestamp.notna()]
+    horizon = pd.Timedelta(minutes=30)
+    watermark = orders.order_timestamp.max() - pd.Timedelta(minutes=5)
+    by_cart = orders.dropna().groupby("cart_id").order_timestamp.apply(list).to_dict()
+
+    def abandoned(r):
+        times = by_cart.get(r.cart_id, []) if isinstance(r.cart_id, str) else []
+        return not any(r.timestamp <= t <= r.timestamp + horizon for t in times)
+
+    flagged = carts[carts.apply(abandoned, axis=1)]
+    must = {(c, t) for c, t in zip(flagged.cart_id, flagged.timestamp) if t + horizon <= watermark}
+    allowed = {(c, t) for c, t in zip(flagged.cart_id, flagged.timestamp)}
+    got = [(r["cart_id"], pd.Timestamp(r["cart_time"])) for r in streams.abandoned_carts_stream(spark, small).collect()]
+    got_set = {(c, t.tz_localize("UTC") if t.tzinfo is None and carts.timestamp.dt.tz is not None else t) for c, t in got}
+    assert must <= got_set
+    assert got_set <= allowed
