@@ -178,3 +178,67 @@ SELECT d."partition", d."offset",
        ELSE 'bad_total' END AS reason
 FROM ({DECODE_ORDERS_SQL}) d
 WHERE d.order_id IS NULL OR d.order_timestamp IS NULL OR d.cart_total IS NULL OR d.cart_total < 0"""
+
+FLATTEN_CATALOG_SQL = """
+SELECT category, p.name AS name, p.price AS price, p.weight AS weight
+FROM (SELECT category, unnest(products) AS p FROM product_catalog)"""
+
+CHAOS_TYPE_SUMMARY_SQL = f"""
+SELECT topic, chaos_type, count(*) AS messages, count(cart_id) AS readable,
+  count(*) FILTER (WHERE cart_total < 0) AS negative_total
+FROM (
+  SELECT 'carts' AS topic, chaos_type, cart_id, cart_total FROM ({DECODE_CARTS_SQL})
+  UNION ALL SELECT 'orders', chaos_type, cart_id, cart_total FROM ({DECODE_ORDERS_SQL})
+  UNION ALL SELECT 'deliveries', chaos_type, cart_id, cart_total FROM ({DECODE_DELIVERIES_SQL})
+) GROUP BY ALL"""
+
+_ALL_MESSAGES = """(
+  SELECT * FROM cart_messages UNION ALL SELECT * FROM order_messages
+  UNION ALL SELECT * FROM delivery_messages)"""
+
+TOPIC_PARTITION_STATS_SQL = f"""
+WITH m AS (SELECT * FROM {_ALL_MESSAGES}),
+per_key AS (SELECT topic, "partition", key, count(*) AS n FROM m WHERE key IS NOT NULL GROUP BY ALL)
+SELECT s.topic, s."partition", s.messages, s.min_offset, s.max_offset, s.first_sent, s.last_sent,
+  s.null_keys, s.null_values, coalesce(k.distinct_keys, 0) AS distinct_keys,
+  coalesce(k.top, 0) / s.messages AS top_key_share
+FROM (
+  SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+    min("timestamp") AS first_sent, max("timestamp") AS last_sent,
+    count(*) FILTER (WHERE key IS NULL) AS null_keys, count(*) FILTER (WHERE value IS NULL) AS null_values
+  FROM m GROUP BY ALL
+) s LEFT JOIN (
+  SELECT topic, "partition", count(*) AS distinct_keys, max(n) AS top FROM per_key GROUP BY ALL
+) k USING (topic, "partition")"""
+
+DUPLICATE_MESSAGE_AUDIT_SQL = f"""
+SELECT topic, md5(value) AS value_md5, count(*) AS copies, min("timestamp") AS first_sent,
+  max("timestamp") AS last_sent, count(DISTINCT "partition") AS partitions
+FROM {_ALL_MESSAGES} WHERE value IS NOT NULL
+GROUP BY topic, value HAVING count(*) >= 2"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH e AS (
+  SELECT 'carts' AS topic, m."timestamp" AS sent, d."timestamp" AS event_time
+  FROM cart_messages m JOIN ({DECODE_CARTS_SQL}) d USING ("partition", "offset")
+  UNION ALL
+  SELECT 'orders', m."timestamp", d.order_timestamp
+  FROM order_messages m JOIN ({DECODE_ORDERS_SQL}) d USING ("partition", "offset")
+  UNION ALL
+  SELECT 'deliveries', m."timestamp", d.delivery_timestamp
+  FROM delivery_messages m JOIN ({DECODE_DELIVERIES_SQL}) d USING ("partition", "offset")
+), l AS (
+  SELECT topic, event_time,
+    (epoch_us(sent) - epoch_us(event_time::TIMESTAMPTZ)) / 1e6 AS lag FROM e
+)
+SELECT topic,
+  CASE WHEN event_time IS NULL THEN 'null' WHEN lag < 0 THEN '<0' WHEN lag < 60 THEN '0-1m'
+       WHEN lag < 300 THEN '1-5m' WHEN lag < 3600 THEN '5-60m' WHEN lag < 21600 THEN '1-6h'
+       ELSE '>=6h' END AS bucket,
+  count(*) AS messages, max(lag) AS max_lag_seconds
+FROM l GROUP BY ALL"""
+
+SPEED_MIX_BY_LOCATION_SQL = f"""
+SELECT location, delivery_speed, orders, orders / sum(orders) OVER (PARTITION BY location) AS share
+FROM (SELECT location, delivery_speed, count(*) AS orders
+      FROM ({DEDUP_ORDERS_BY_ID_SQL}) GROUP BY location, delivery_speed)"""

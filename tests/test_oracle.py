@@ -36,6 +36,24 @@ def test_matches_sql(spark, request, folder, name, statement):
     assert got == want
 
 
+MORE = [
+    ("flatten_catalog", sql.FLATTEN_CATALOG_SQL),
+    ("chaos_type_summary", sql.CHAOS_TYPE_SUMMARY_SQL),
+    ("topic_partition_stats", sql.TOPIC_PARTITION_STATS_SQL),
+    ("duplicate_message_audit", sql.DUPLICATE_MESSAGE_AUDIT_SQL),
+    ("late_arrival_profile", sql.LATE_ARRIVAL_PROFILE_SQL),
+    ("speed_mix_by_location", sql.SPEED_MIX_BY_LOCATION_SQL),
+]
+
+
+@pytest.mark.parametrize("name,statement", MORE, ids=[c[0] for c in MORE])
+def test_more_match_sql(spark, odd, name, statement):
+    from basketflow.plans import analytics, audits, records
+
+    job = next(getattr(m, name) for m in (records, audits, analytics) if hasattr(m, name))
+    assert rows(job(spark, odd)) == sql_rows(duck(odd), statement)
+
+
 def test_rejected_orders_match_sql(spark, odd):
     got = [r[:3] for r in rows(core.rejected_order_messages(spark, odd))]
     want = sql_rows(duck(odd), sql.REJECTED_ORDER_MESSAGES_SQL)
