@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference tables (catalog, store list) are broadcast when they hold at most
+# Lookup tables (catalog, store list) are broadcast when they hold at most
 # this many rows; beyond it the join falls back to a shuffle join.
 SMALL_TABLE_ROWS = 100_000
 
@@ -13,7 +13,7 @@ SMALL_TABLE_ROWS = 100_000
 def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """``broadcast(df)`` when a count proves it has at most ``max_rows`` rows, else ``df``.
 
-    The count reads only the small reference table; adaptive execution still
+    The count reads only the small lookup table; adaptive execution still
     re-plans the join from runtime sizes either way.
     """
     n = df.limit(max_rows + 1).count()
