@@ -96,3 +96,25 @@ def late_rows_dropped(spark: SparkSession, tables_dir: str, delay_seconds: int =
         valid.select("partition", "offset", "sent", "cart_id", F.col("timestamp").alias("event_time")),
         delay_seconds,
     )
+
+
+def late_rows_by_topic(spark: SparkSession, tables_dir: str, delay_seconds: int = 300) -> DataFrame:
+    """Messages of every topic that a watermark of ``delay_seconds`` discards in send order.
+
+    Carts and orders are validated first (total >= 0); deliveries are not, as
+    in their cleaning. Each topic keeps its own high-water mark on its own
+    event time, as a separate stream would.
+    """
+    frames = []
+    for topic, schema in SCHEMAS.items():
+        msgs = read_messages(spark, tables_dir, topic).withColumnRenamed("timestamp", "sent")
+        events = decode_messages(msgs, schema, keep=("partition", "offset", "sent"))
+        if topic != "deliveries":
+            events = valid_totals(events)
+        time_col = TIME_COLUMNS[topic]
+        valid = events.where(F.col(time_col).isNotNull()).select(
+            "partition", "offset", "sent", "cart_id", F.col(time_col).alias("event_time")
+        )
+        frames.append(audit.late_rows(valid, delay_seconds).withColumn("topic", F.lit(topic)))
+    out = reduce(DataFrame.unionByName, frames)
+    return out.select("topic", "partition", "offset", "cart_id", "event_time", "high_water", "lateness_seconds")

@@ -131,3 +131,11 @@ def test_order_status_matches_direct_rules(spark, small):
     table = _pdf(core.order_status_upsert(spark, small)).set_index("order_id")
     assert len(table) == len(set(o.order_id) | set(d.order_id))
     assert set(table[table.status == "Delivered"].index) == set(d.order_id)
+
+
+def test_late_rows_by_topic_agrees_for_carts(spark, small):
+    per_topic = audits.late_rows_by_topic(spark, small)
+    carts = {(r["partition"], r["offset"]) for r in per_topic.where(F.col("topic") == "carts").collect()}
+    assert carts == {(r["partition"], r["offset"]) for r in audits.late_rows_dropped(spark, small).collect()}
+    topics = {r["topic"] for r in per_topic.select("topic").distinct().collect()}
+    assert topics <= {"carts", "orders", "deliveries"}
