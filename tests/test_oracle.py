@@ -43,14 +43,57 @@ MORE = [
     ("duplicate_message_audit", sql.DUPLICATE_MESSAGE_AUDIT_SQL),
     ("late_arrival_profile", sql.LATE_ARRIVAL_PROFILE_SQL),
     ("speed_mix_by_location", sql.SPEED_MIX_BY_LOCATION_SQL),
+    ("order_lifecycle", sql.ORDER_LIFECYCLE_SQL),
+    ("conversion_by_location_hour", sql.CONVERSION_BY_LOCATION_HOUR_SQL),
+    ("time_to_convert", sql.TIME_TO_CONVERT_SQL),
+    ("pending_orders_backlog", sql.PENDING_ORDERS_BACKLOG_SQL),
+    ("delivery_sla_check", sql.DELIVERY_SLA_CHECK_SQL),
+    ("user_order_summary", sql.USER_ORDER_SUMMARY_SQL),
+    ("repeat_buyer_share", sql.REPEAT_BUYER_SHARE_SQL),
+    ("cohort_retention", sql.COHORT_RETENTION_SQL),
+    ("abandoned_cart_rate", sql.ABANDONED_CART_RATE_SQL),
+    ("basket_size_histogram", sql.BASKET_SIZE_HISTOGRAM_SQL),
+    ("discount_code_usage", sql.DISCOUNT_CODE_USAGE_SQL),
+    ("hourly_activity_profile", sql.HOURLY_ACTIVITY_PROFILE_SQL),
+    ("revenue_rollup", sql.REVENUE_ROLLUP_SQL),
+    ("revenue_cube", sql.REVENUE_CUBE_SQL),
+    ("revenue_minute_gapfill", sql.REVENUE_MINUTE_GAPFILL_SQL),
+    ("moving_revenue", sql.MOVING_REVENUE_SQL),
+    ("store_daily_rank", sql.STORE_DAILY_RANK_SQL),
+    ("top_items_per_location", sql.TOP_ITEMS_PER_LOCATION_SQL),
+    ("store_name_check", sql.STORE_NAME_CHECK_SQL),
+    ("catalog_price_drift", sql.CATALOG_PRICE_DRIFT_SQL),
+    ("basket_consistency_check", sql.BASKET_CONSISTENCY_CHECK_SQL),
+    ("unreadable_messages", sql.UNREADABLE_MESSAGES_SQL),
+    ("assign_delivery_speed", sql.ASSIGN_DELIVERY_SPEED_SQL),
+    ("cart_conversion_sample", sql.CART_CONVERSION_SAMPLE_SQL),
+    ("carts_to_orders", sql.CARTS_TO_ORDERS_SQL),
+    ("project_deliveries", sql.PROJECT_DELIVERIES_SQL),
+    ("order_status_upsert", sql.ORDER_STATUS_UPSERT_SQL),
+    ("revenue_spike_minutes", sql.REVENUE_SPIKE_MINUTES_SQL),
+    ("json_field_census", sql.JSON_FIELD_CENSUS_SQL),
+    ("late_rows_dropped", sql.LATE_ROWS_DROPPED_SQL),
+    ("item_pair_affinity", sql.ITEM_PAIR_AFFINITY_SQL),
+    ("heavy_hitter_items", sql.HEAVY_HITTER_ITEMS_SQL),
+    ("user_cart_sessions", sql.USER_CART_SESSIONS_SQL),
+    ("ingest_live_orders", sql.INGEST_LIVE_ORDERS_SQL),
+    ("ingest_raw_carts", sql.INGEST_RAW_CARTS_SQL),
+    ("ingest_raw_deliveries", sql.INGEST_RAW_DELIVERIES_SQL),
+    ("sliding_revenue_stream", sql.SLIDING_REVENUE_STREAM_SQL),
+    ("closed_minute_revenue", sql.CLOSED_MINUTE_REVENUE_SQL),
+    ("order_delivery_stream_join", sql.ORDER_DELIVERY_STREAM_JOIN_SQL),
+    ("archive_orders_lake", sql.ARCHIVE_ORDERS_LAKE_SQL),
+    ("archive_deliveries_lake", sql.ARCHIVE_DELIVERIES_LAKE_SQL),
+    ("location_revenue_minutes", sql.LOCATION_REVENUE_MINUTES_SQL),
+    ("category_revenue_minutes", sql.CATEGORY_REVENUE_MINUTES_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,statement", MORE, ids=[c[0] for c in MORE])
 def test_more_match_sql(spark, odd, name, statement):
-    from basketflow.plans import analytics, audits, records
+    from basketflow.plans import analytics, audits, records, streams
 
-    job = next(getattr(m, name) for m in (records, audits, analytics) if hasattr(m, name))
+    job = next(getattr(m, name) for m in (core, records, audits, analytics, streams) if hasattr(m, name))
     assert rows(job(spark, odd)) == sql_rows(duck(odd), statement)
 
 
