@@ -22,28 +22,35 @@ def abandoned_carts(carts: DataFrame, orders: DataFrame) -> DataFrame:
     A cart row yields one row when no order shares its cart_id, one row per
     matching order whose order_id is null, and nothing otherwise; a null
     cart_id never matches. Orders are first reduced to one row per cart_id
-    (how many match, how many lack an order_id), and null-id carts bypass the
-    join so they cannot pile up in one shuffle partition.
+    (how many match, how many lack an order_id). Carts join on (key, flag):
+    a null cart_id gets flag 1 and a deterministic hash of the row as key, so
+    it matches nothing and null-id carts spread over partitions instead of
+    piling into one.
     """
     per_cart = (
         orders.where(F.col("cart_id").isNotNull())
-        .groupBy("cart_id")
+        .groupBy(F.col("cart_id").alias("_key"))
         .agg(F.count(F.lit(1)).alias("_matches"), F.count_if(F.col("order_id").isNull()).alias("_null_ids"))
+        .withColumn("_flag", F.lit(0))
     )
-    keyed = carts.where(F.col("cart_id").isNotNull())
-    joined = keyed.join(per_cart, "cart_id", "left")
+    missing = F.col("cart_id").isNull()
+    keyed = carts.withColumns(
+        {
+            "_key": F.when(missing, F.xxhash64("user_id", "timestamp", "cart_total").cast("string")).otherwise(F.col("cart_id")),
+            "_flag": missing.cast("int"),
+        }
+    )
+    joined = keyed.join(per_cart, ["_key", "_flag"], "left")
     repeats = F.when(F.col("_matches").isNull(), F.lit(1)).otherwise(F.col("_null_ids"))
     kept = joined.where(repeats > 0).withColumn(
         "_copy", F.explode(F.array_repeat(F.lit(1), repeats.cast("int")))
     )
-    out = [
+    return kept.select(
         F.col("cart_id"),
         F.col("user_id"),
         F.col("timestamp").alias("cart_time"),
         to_json_text("items").alias("cart_items"),
-    ]
-    nulls = carts.where(F.col("cart_id").isNull())
-    return kept.select(*out).unionByName(nulls.select(*out))
+    )
 
 
 def order_delivery_join(orders: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -102,8 +102,9 @@ def hourly_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_cart_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's carts grouped into sessions split by 30 idle minutes."""
-    lifecycle = _journeys(spark, tables_dir).where(F.col("converted")).select("cart_id")
-    return journeys.cart_sessions(clean_carts(spark, tables_dir), lifecycle)
+    orders = clean_orders(spark, tables_dir)
+    converted = orders.where(F.col("cart_id").isNotNull() & F.col("order_timestamp").isNotNull()).select("cart_id")
+    return journeys.cart_sessions(clean_carts(spark, tables_dir), converted)
 
 
 def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
