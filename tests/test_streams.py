@@ -125,3 +125,26 @@ def test_abandoned_stream_against_rule(spark, small):
     got_set = {(c, t.tz_localize("UTC") if t.tzinfo is None and carts.timestamp.dt.tz is not None else t) for c, t in got}
     assert must <= got_set
     assert got_set <= allowed
+
+
+def test_serving_tables_and_views(spark, small, scratch):
+    from pyspark.sql import functions as F
+
+    from basketflow.operators.lifecycle import delivery_performance
+    from basketflow.plans import core
+    from basketflow.sources.serving import serving_tables
+    from basketflow.sources.tables import read_message_stream
+    from basketflow.streaming.service import run_service
+
+    sources = {t: read_message_stream(spark, small, t) for t in ("carts", "orders", "deliveries")}
+    out = run_service(sources, scratch, available_now=True, delivery_lateness="8 days")
+    for q in out.queries:
+        q.awaitTermination()
+    serving_tables(spark, "serving_test", scratch)
+    serving_tables(spark, "serving_test", scratch)
+    assert spark.table("serving_test.live_orders").count() == core.clean_orders(spark, small).count()
+    view = spark.table("serving_test.abandoned_carts")
+    assert view.count() == core.abandoned_carts(spark, small).count()
+    perf = spark.table("serving_test.live_delivery_performance")
+    want = delivery_performance(core.clean_orders(spark, small), core.clean_deliveries(spark, small))
+    assert perf.agg(F.sum("completed_deliveries")).first()[0] == want.agg(F.sum("completed_deliveries")).first()[0]
