@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from basketflow.functions.joins import spread_key
 from basketflow.functions.time import MICROS_PER_MINUTE, minutes_between, utc_date, utc_hour
 
 
@@ -77,7 +78,13 @@ LIFECYCLE_COLUMNS = [
 def cart_journeys(carts: DataFrame, orders: DataFrame, deliveries: DataFrame, extra: list[str] = ()) -> DataFrame:
     """One row per cart through order and delivery, plus the order speed and ``extra`` cart fields."""
     base = first_carts(carts, ["user_id", "timestamp", *extra]).withColumnRenamed("timestamp", "cart_time")
-    joined = base.join(order_facts(orders), "cart_id", "left").join(delivery_facts(deliveries), "order_id", "left")
+    with_orders = base.join(order_facts(orders), "cart_id", "left")
+    # Most carts never convert; their null order_id must not pile into one partition.
+    key, flag = spread_key("order_id", ["cart_id"])
+    delivered = delivery_facts(deliveries).select(
+        F.col("order_id").alias("_dkey"), F.lit(0).alias("_dflag"), "delivered_at"
+    )
+    joined = with_orders.withColumns({"_dkey": key, "_dflag": flag}).join(delivered, ["_dkey", "_dflag"], "left")
     return joined.select(
         "cart_id",
         "user_id",
@@ -309,7 +316,7 @@ def cart_sessions(
     carts: DataFrame,
     converted_ids: DataFrame,
     gap_minutes: int = 30,
-    chunk_minutes: int = 60,
+    chunk_minutes: int = 10,
 ) -> DataFrame:
     """Sessions of each user's carts split by ``gap_minutes`` of inactivity.
 

@@ -8,10 +8,10 @@ the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.hashing import keyed_bucket
+from basketflow.functions.joins import spread_key
 from basketflow.functions.time import MICROS_PER_MINUTE, minutes_between, utc_date, utc_hour
 
 
@@ -45,8 +45,13 @@ def delivery_minutes_model(pairs: DataFrame, accuracy: int = 10_000) -> DataFram
 def cart_features(journeys: DataFrame) -> DataFrame:
     """Per cart: store, basket size, value, hour, weekday and the user's earlier carts."""
     lines = F.when(F.col("items").isNull(), F.lit(0)).otherwise(F.size("items"))
-    prior = Window.partitionBy("user_id", "_day").orderBy("cart_time")
     base = journeys.where(F.col("cart_time").isNotNull()).withColumn("_day", utc_date("cart_time"))
+    # Carts the user placed that day, counted by aggregate (a busy user's day
+    # is never sorted in one task) and joined back.
+    per_day = base.groupBy("user_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    key, flag = spread_key("user_id", ["cart_id"])
+    per_day = per_day.select(F.col("user_id").alias("_ukey"), F.lit(0).alias("_uflag"), "_day", "_n")
+    base = base.withColumns({"_ukey": key, "_uflag": flag}).join(per_day, ["_ukey", "_uflag", "_day"], "left")
     return base.select(
         "cart_id",
         F.coalesce(F.col("location"), F.lit("unknown")).alias("location"),
@@ -54,7 +59,7 @@ def cart_features(journeys: DataFrame) -> DataFrame:
         F.coalesce(F.col("cart_total"), F.lit(0.0)).alias("cart_total"),
         F.hour(utc_hour("cart_time")).cast("double").alias("hour"),
         F.weekday("_day").cast("double").alias("weekday"),
-        (F.row_number().over(prior) - 1).cast("double").alias("user_carts_today"),
+        F.coalesce(F.col("_n"), F.lit(1)).cast("double").alias("user_carts_today"),
         F.col("converted").cast("double").alias("label"),
     )
 

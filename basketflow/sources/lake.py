@@ -38,7 +38,8 @@ def backfill_lake(
 
     The lake's keys are read (only the key columns are scanned) and the new
     rows are anti-joined against them with null-safe equality, so a rerun
-    adds nothing. Rows repeated within ``rows`` are added once.
+    adds nothing. Rows repeated within ``rows`` are added once. Needs the
+    session's checkpoint folder.
     """
     existing = lake_merged_scan(spark, path).select(*[F.col(k).alias(f"_old_{k}") for k in keys])
     cond = None
@@ -46,9 +47,10 @@ def backfill_lake(
         c = F.col(k).eqNullSafe(F.col(f"_old_{k}"))
         cond = c if cond is None else cond & c
     fresh = rows.dropDuplicates(keys).join(existing, cond, "left_anti")
-    staged = fresh.cache()
+    # Materialise the new rows in the checkpoint folder before appending, so a
+    # recomputation after executor loss never sees the files being added.
+    staged = fresh.checkpoint(eager=True)
     added = staged.count()
     if added:
         append_lake(staged, path)
-    staged.unpersist()
     return added
