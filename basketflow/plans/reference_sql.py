@@ -649,3 +649,55 @@ ARCHIVE_ORDERS_LAKE_SQL = CLEAN_ORDERS_SQL
 ARCHIVE_DELIVERIES_LAKE_SQL = CLEAN_DELIVERIES_SQL
 LOCATION_REVENUE_MINUTES_SQL = REVENUE_BY_LOCATION_SQL
 CATEGORY_REVENUE_MINUTES_SQL = REVENUE_BY_CATEGORY_SQL
+
+PRICE_BASKETS_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_CARTS_SQL}) WHERE cart_id IS NOT NULL AND items IS NOT NULL),
+l AS (
+  SELECT cart_id, "timestamp", i AS position, items[i].item_name AS item_name, items[i].quantity AS quantity
+  FROM c, LATERAL (SELECT unnest(range(1, len(items) + 1)) AS i)
+),
+u AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY cart_id, item_name ORDER BY "timestamp" ASC NULLS LAST, position) AS rn
+    FROM l WHERE item_name IS NOT NULL AND quantity >= 1
+  ) WHERE rn = 1
+),
+p AS (
+  SELECT u.cart_id, u.item_name, f.category, f.price AS unit_price, u.quantity,
+    round(f.price::DECIMAL(24, 6) * u.quantity, 2) AS sub
+  FROM u JOIN ({FLATTEN_CATALOG_SQL}) f ON u.item_name = f.name
+)
+SELECT cart_id,
+  list({{'category': category, 'item_name': item_name, 'unit_price': unit_price, 'quantity': quantity,
+        'subtotal': sub::DOUBLE}} ORDER BY item_name) AS items,
+  round(sum(sub), 2)::DOUBLE AS cart_total
+FROM p GROUP BY cart_id"""
+
+SALES_SNAPSHOT_SQL = f"""
+SELECT
+  (SELECT coalesce(list({{'item': item, 'sales': total_sales, 'revenue': total_revenue}} ORDER BY rank), [])
+   FROM ({TOP_ITEMS_SQL})) AS chart,
+  (SELECT {{'orders': total_orders, 'revenue': total_revenue, 'avg_order': avg_order_value}}
+   FROM ({SALES_KPIS_SQL})) AS stats"""
+
+
+def _late_sql(table: str, decode: str, time_col: str, validate: bool, topic: str) -> str:
+    where = f'd.cart_total >= 0 AND d."{time_col}" IS NOT NULL' if validate else f'd."{time_col}" IS NOT NULL'
+    return f"""
+SELECT '{topic}' AS topic, "partition", "offset", cart_id, event_time, high_water,
+  (epoch_us(high_water) - epoch_us(event_time)) / 1e6 AS lateness_seconds
+FROM (
+  SELECT d."partition", d."offset", d.cart_id, d."{time_col}" AS event_time,
+    max(d."{time_col}") OVER (ORDER BY m."timestamp", d."partition", d."offset"
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+  FROM ({decode}) d JOIN {table} m USING ("partition", "offset") WHERE {where}
+) WHERE (epoch_us(high_water) - epoch_us(event_time)) / 1e6 > 300"""
+
+
+LATE_ROWS_BY_TOPIC_SQL = (
+    _late_sql("cart_messages", DECODE_CARTS_SQL, "timestamp", True, "carts")
+    + " UNION ALL "
+    + _late_sql("order_messages", DECODE_ORDERS_SQL, "order_timestamp", True, "orders")
+    + " UNION ALL "
+    + _late_sql("delivery_messages", DECODE_DELIVERIES_SQL, "delivery_timestamp", False, "deliveries")
+)

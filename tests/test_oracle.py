@@ -86,6 +86,9 @@ MORE = [
     ("archive_deliveries_lake", sql.ARCHIVE_DELIVERIES_LAKE_SQL),
     ("location_revenue_minutes", sql.LOCATION_REVENUE_MINUTES_SQL),
     ("category_revenue_minutes", sql.CATEGORY_REVENUE_MINUTES_SQL),
+    ("price_baskets", sql.PRICE_BASKETS_SQL),
+    ("sales_snapshot", sql.SALES_SNAPSHOT_SQL),
+    ("late_rows_by_topic", sql.LATE_ROWS_BY_TOPIC_SQL),
 ]
 
 
