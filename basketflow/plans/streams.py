@@ -139,3 +139,33 @@ def commerce_stream_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     for q in outputs.queries:
         q.awaitTermination()
     return outputs.summary(spark)
+
+
+def recent_lake_sales(spark: SparkSession, lake_path: str, as_of=None, lookback: str = "15 minutes") -> DataFrame:
+    """Sale lines of the recent window read from a date-partitioned order lake.
+
+    Only the date partitions the window can touch are scanned: ``as_of``
+    (default: the latest order time in the newest partition) bounds the
+    partition filter as well as the exact time filter.
+    """
+    from basketflow.operators.reports import sales_from_orders
+    from basketflow.streaming.jobs import LAKE_PARTITION
+
+    lake = lake_merged_scan(spark, lake_path)
+    if as_of is None:
+        newest = lake.select(F.max(LAKE_PARTITION)).scalar()
+        ref = lake.where(F.col(LAKE_PARTITION) == newest).select(F.max("order_timestamp")).scalar()
+    else:
+        ref = F.lit(as_of).cast("timestamp")
+    start = ref - F.expr(f"INTERVAL {lookback}")
+    recent = lake.where((F.col(LAKE_PARTITION) >= F.to_date(start)) & (F.col("order_timestamp") > start))
+    return sales_from_orders(recent)
+
+
+def dashboard_from_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live dashboard record computed from the archived order lake, recent partitions only."""
+    from basketflow.operators.reports import sales_snapshot
+
+    path, ckpt = _paths(spark, "lake_orders_dashboard")
+    _drain(jobs.archive_lake(read_message_stream(spark, tables_dir, "orders"), "orders", path, ckpt))
+    return sales_snapshot(recent_lake_sales(spark, path))

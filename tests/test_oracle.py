@@ -89,6 +89,7 @@ MORE = [
     ("price_baskets", sql.PRICE_BASKETS_SQL),
     ("sales_snapshot", sql.SALES_SNAPSHOT_SQL),
     ("late_rows_by_topic", sql.LATE_ROWS_BY_TOPIC_SQL),
+    ("dashboard_from_lake", sql.SALES_SNAPSHOT_SQL),
 ]
 
 
