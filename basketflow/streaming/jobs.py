@@ -53,6 +53,15 @@ class Trigger:
         return writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
 
 
+def _sink(target, transform=None):
+    """A ``foreachBatch`` callback for ``target``: a table folder, or a callback of (df, batch_id)."""
+    if callable(target):
+        if transform is None:
+            return target
+        return lambda df, batch_id: target(transform(df), batch_id)
+    return batch_writer(target, transform)
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, mode: str, sink) -> StreamingQuery:
     writer = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(mode)
     return trigger.apply(writer).foreachBatch(sink).start()
@@ -61,31 +70,31 @@ def _start(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, mode: st
 def live_orders(raw_orders: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger(), lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Clean orders appended to the live_orders table, baskets as JSON text."""
     rows = clean_stream(raw_orders, "orders", lateness).select(*schemas.LIVE_ORDER_COLUMNS)
-    return _start(rows, "live_orders", checkpoint, trigger, "append", batch_writer(table, items_as_json))
+    return _start(rows, "live_orders", checkpoint, trigger, "append", _sink(table, items_as_json))
 
 
 def raw_carts(raw_carts_stream: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger(), lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Clean carts (id, user, time, basket JSON) appended to the raw_carts table."""
     rows = clean_stream(raw_carts_stream, "carts", lateness).select(*schemas.RAW_CART_COLUMNS)
-    return _start(rows, "raw_carts", checkpoint, trigger, "append", batch_writer(table, items_as_json))
+    return _start(rows, "raw_carts", checkpoint, trigger, "append", _sink(table, items_as_json))
 
 
 def raw_deliveries(raw_deliveries_stream: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger(), lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Deduplicated (not validated) deliveries appended to the raw_deliveries table."""
     rows = clean_stream(raw_deliveries_stream, "deliveries", lateness).select(*schemas.RAW_DELIVERY_COLUMNS)
-    return _start(rows, "raw_deliveries", checkpoint, trigger, "append", batch_writer(table))
+    return _start(rows, "raw_deliveries", checkpoint, trigger, "append", _sink(table))
 
 
 def location_minutes(raw_orders: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger(), lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Running per-minute revenue per store; each trigger upserts the changed groups."""
     rows = metrics.revenue_by_location(clean_stream(raw_orders, "orders", lateness))
-    return _start(rows, "revenue_minute_windows", checkpoint, trigger, "update", batch_writer(table))
+    return _start(rows, "revenue_minute_windows", checkpoint, trigger, "update", _sink(table))
 
 
 def category_minutes(raw_orders: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger(), lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Running per-minute revenue per item category; each trigger upserts the changed groups."""
     rows = metrics.revenue_by_category(clean_stream(raw_orders, "orders", lateness))
-    return _start(rows, "revenue_category_windows", checkpoint, trigger, "update", batch_writer(table))
+    return _start(rows, "revenue_category_windows", checkpoint, trigger, "update", _sink(table))
 
 
 LAKE_PARTITION = "event_date"
@@ -124,13 +133,13 @@ def sliding_revenue(raw_orders: DataFrame, table: str, checkpoint: str, trigger:
         slide=slide,
         keep_end=True,
     )
-    return _start(rows, "sliding_revenue", checkpoint, trigger, "update", batch_writer(table))
+    return _start(rows, "sliding_revenue", checkpoint, trigger, "update", _sink(table))
 
 
 def closed_minutes(raw_orders: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger(), lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Per-minute store revenue emitted once, after the watermark closes the minute."""
     rows = metrics.revenue_by_location(clean_stream(raw_orders, "orders", lateness))
-    return _start(rows, "closed_minute_revenue", checkpoint, trigger, "append", batch_writer(table))
+    return _start(rows, "closed_minute_revenue", checkpoint, trigger, "append", _sink(table))
 
 
 def abandoned_carts(
@@ -169,7 +178,7 @@ def abandoned_carts(
     before = conf.get(key, "min")
     conf.set(key, "max")
     try:
-        return _start(rows, "abandoned_carts", checkpoint, trigger, "append", batch_writer(table))
+        return _start(rows, "abandoned_carts", checkpoint, trigger, "append", _sink(table))
     finally:
         conf.set(key, before)
 
@@ -197,7 +206,7 @@ def order_delivery_pairs(
         & (F.col("delivery_timestamp") <= F.col("order_timestamp") + F.expr(f"INTERVAL {bound}"))
     )
     rows = orders.join(deliveries, cond, "inner").drop("_did")
-    return _start(rows, "order_deliveries", checkpoint, trigger, "append", batch_writer(table))
+    return _start(rows, "order_deliveries", checkpoint, trigger, "append", _sink(table))
 
 
 def dedup_orders_by_id(raw_orders: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger(), lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
@@ -205,7 +214,7 @@ def dedup_orders_by_id(raw_orders: DataFrame, table: str, checkpoint: str, trigg
     decoded = valid_totals(decode_messages(raw_orders, schemas.ORDER, keep=()))
     valid = decoded.where(F.col("order_id").isNotNull()).withWatermark("order_timestamp", lateness)
     rows = valid.dropDuplicatesWithinWatermark(["order_id"]).select(*schemas.ORDER_COLUMNS)
-    return _start(rows, "dedup_orders_by_id", checkpoint, trigger, "append", batch_writer(table))
+    return _start(rows, "dedup_orders_by_id", checkpoint, trigger, "append", _sink(table))
 
 
 def revenue_changelog(raw_orders: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger(), lateness: str = DEFAULT_LATENESS) -> StreamingQuery:

@@ -58,6 +58,38 @@ def empty_table(spark: SparkSession, path: str, schema) -> None:
     spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}=-1")
 
 
+def _run_jdbc(spark: SparkSession, url: str, props: dict[str, str], statement: str, batch_id: int) -> None:
+    """Run one parameterised statement on the Spark driver's JDBC connection."""
+    jvm = spark.sparkContext._jvm
+    jprops = jvm.java.util.Properties()
+    for k, v in props.items():
+        jprops.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
+    try:
+        stmt = conn.prepareStatement(statement)
+        stmt.setLong(1, batch_id)
+        stmt.executeUpdate()
+        stmt.close()
+    finally:
+        conn.close()
+
+
+def _table_exists(spark: SparkSession, url: str, props: dict[str, str], table: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jprops = jvm.java.util.Properties()
+    for k, v in props.items():
+        jprops.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
+    try:
+        meta = conn.getMetaData()
+        for name in (table, table.upper(), table.lower()):
+            if meta.getTables(None, None, name, None).next():
+                return True
+        return False
+    finally:
+        conn.close()
+
+
 def jdbc_append(
     df: DataFrame,
     batch_id: int,
@@ -66,28 +98,22 @@ def jdbc_append(
     properties: dict[str, str] | None = None,
     batch_size: int = 1000,
     connections: int = 4,
+    column_types: str | None = None,
 ) -> None:
     """Append a micro-batch to a JDBC table that carries a ``batch_id`` column.
 
     Rows of the same batch id are deleted first, so a retried batch adds no
     rows. Inserts go in ``batch_size`` round trips over at most
-    ``connections`` connections.
+    ``connections`` connections; ``column_types`` sets column types when the
+    table is created on the first write.
     """
     props = dict(properties or {})
     spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    jprops = jvm.java.util.Properties()
-    for k, v in props.items():
-        jprops.setProperty(k, v)
-    conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
-    try:
-        stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {BATCH_COLUMN} = ?")
-        stmt.setLong(1, batch_id)
-        stmt.executeUpdate()
-        stmt.close()
-    finally:
-        conn.close()
-    (
+    if _table_exists(spark, url, props, table):
+        dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        column = dialect.quoteIdentifier(BATCH_COLUMN)
+        _run_jdbc(spark, url, props, f"DELETE FROM {table} WHERE {column} = ?", batch_id)
+    writer = (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         .write.format("jdbc")
         .option("url", url)
@@ -96,5 +122,21 @@ def jdbc_append(
         .option("numPartitions", connections)
         .options(**props)
         .mode("append")
-        .save()
     )
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    writer.save()
+
+
+def jdbc_writer(
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    column_types: str | None = None,
+):
+    """A ``foreachBatch`` callback appending each batch to a JDBC table exactly once."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        jdbc_append(df, batch_id, url, table, properties, column_types=column_types)
+
+    return write

@@ -148,3 +148,27 @@ def test_serving_tables_and_views(spark, small, scratch):
     perf = spark.table("serving_test.live_delivery_performance")
     want = delivery_performance(core.clean_orders(spark, small), core.clean_deliveries(spark, small))
     assert perf.agg(F.sum("completed_deliveries")).first()[0] == want.agg(F.sum("completed_deliveries")).first()[0]
+
+
+def test_jdbc_sink_exactly_once(spark, small, scratch):
+    from basketflow.plans import core
+    from basketflow.sources.serving import serving_scan
+    from basketflow.sources.tables import read_message_stream
+    from basketflow.streaming.sinks import jdbc_append, jdbc_writer
+
+    # An in-process database that lives only inside this test's JVM.
+    url = "jdbc:derby:memory:served;create=true"
+    types = "cart_id VARCHAR(64), order_id VARCHAR(80), location VARCHAR(64), delivery_speed VARCHAR(16)"
+    sink = jdbc_writer(url, "live_orders", column_types=types)
+    source = read_message_stream(spark, small, "orders")
+    jobs.live_orders(source, sink, os.path.join(scratch, "ckpt")).awaitTermination()
+    served = serving_scan(spark, "live_orders", url=url)
+    want = core.clean_orders(spark, small)
+    assert served.count() == want.count()
+    assert sorted(r[0] for r in served.select("order_id").collect() if r[0]) == sorted(
+        r[0] for r in want.select("order_id").collect() if r[0]
+    )
+    first_batch = served.where("batch_id = 0").drop("batch_id")
+    again = spark.createDataFrame(first_batch.collect(), first_batch.schema)
+    jdbc_append(again, 0, url, "live_orders", column_types=types)
+    assert serving_scan(spark, "live_orders", url=url).count() == want.count()
