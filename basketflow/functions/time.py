@@ -46,3 +46,14 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(
         float(MICROS_PER_MINUTE)
     )
+
+
+def utc_hour_of_day(ts: Column | str) -> Column:
+    """Hour of the UTC day, 0-23."""
+    hours = F.floor(F.unix_micros(_col(ts)) / F.lit(3600 * MICROS_PER_SECOND))
+    return F.pmod(hours, F.lit(24)).cast("int")
+
+
+def utc_midnight(day: Column | str) -> Column:
+    """Timestamp of 00:00 UTC on ``day``."""
+    return F.timestamp_micros(F.unix_date(_col(day)).cast("bigint") * F.lit(86_400 * MICROS_PER_SECOND))

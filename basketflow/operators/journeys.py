@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.joins import spread_key
-from basketflow.functions.time import MICROS_PER_MINUTE, minutes_between, utc_date, utc_hour
+from basketflow.functions.time import MICROS_PER_MINUTE, minutes_between, utc_date, utc_hour, utc_hour_of_day
 
 
 def _earliest(df: DataFrame, key: str, time_col: str, columns: list[str]) -> DataFrame:
@@ -286,7 +286,7 @@ def hourly_activity_profile(carts: DataFrame, first_orders: DataFrame) -> DataFr
         return df.where(t.isNotNull()).select(
             "location",
             (F.weekday(utc_date(t)) + 1).alias("weekday"),
-            F.pmod(F.floor(F.unix_micros(t) / F.lit(3600 * 1_000_000)), F.lit(24)).cast("int").alias("hour"),
+            utc_hour_of_day(t).alias("hour"),
             F.lit(1 if name == "carts" else 0).alias("_c"),
             F.lit(1 if name == "orders" else 0).alias("_o"),
         )

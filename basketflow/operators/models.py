@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.hashing import keyed_bucket
 from basketflow.functions.joins import spread_key
-from basketflow.functions.time import MICROS_PER_MINUTE, minutes_between, utc_date, utc_hour
+from basketflow.functions.time import (
+    MICROS_PER_MINUTE,
+    minutes_between,
+    utc_date,
+    utc_hour,
+    utc_hour_of_day,
+    utc_midnight,
+)
 
 
 def held_out(key: str, salt: str = "split") -> F.Column:
@@ -57,7 +64,7 @@ def cart_features(journeys: DataFrame) -> DataFrame:
         F.coalesce(F.col("location"), F.lit("unknown")).alias("location"),
         lines.cast("double").alias("lines"),
         F.coalesce(F.col("cart_total"), F.lit(0.0)).alias("cart_total"),
-        F.hour(utc_hour("cart_time")).cast("double").alias("hour"),
+        utc_hour_of_day("cart_time").cast("double").alias("hour"),
         F.weekday("_day").cast("double").alias("weekday"),
         F.coalesce(F.col("_n"), F.lit(1)).cast("double").alias("user_carts_today"),
         F.col("converted").cast("double").alias("label"),
@@ -166,7 +173,7 @@ def store_demand_forecast(first_orders: DataFrame, history_days: int = 7) -> Dat
         F.least(F.lit(history_days), F.datediff(F.max(utc_date("order_timestamp")), F.min(utc_date("order_timestamp"))) + 1)
     ).scalar()
     profile = recent.groupBy("location", "hour_of_day").agg((F.sum("orders") / span_days).alias("forecast_orders"))
-    next_day = F.date_add(last_day, 1).cast("timestamp")
+    next_day = utc_midnight(F.date_add(last_day, 1))
     return profile.select(
         "location",
         F.timestamp_add("HOUR", F.col("hour_of_day").cast("int"), next_day).alias("hour_start"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow import schemas
+from basketflow.functions.time import utc_date
 from basketflow.session import work_dir
 from basketflow.sources.lake import lake_merged_scan
 from basketflow.sources.tables import read_message_stream
@@ -158,7 +159,7 @@ def recent_lake_sales(spark: SparkSession, lake_path: str, as_of=None, lookback:
     else:
         ref = F.lit(as_of).cast("timestamp")
     start = ref - F.expr(f"INTERVAL {lookback}")
-    recent = lake.where((F.col(LAKE_PARTITION) >= F.to_date(start)) & (F.col("order_timestamp") > start))
+    recent = lake.where((F.col(LAKE_PARTITION) >= utc_date(start)) & (F.col("order_timestamp") > start))
     return sales_from_orders(recent)
 
 
