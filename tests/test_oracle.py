@@ -105,3 +105,21 @@ def test_rejected_orders_match_sql(spark, odd):
     got = [r[:3] for r in rows(core.rejected_order_messages(spark, odd))]
     want = sql_rows(duck(odd), sql.REJECTED_ORDER_MESSAGES_SQL)
     assert got == want
+
+
+ZONED = ["revenue_by_location", "revenue_rollup", "revenue_cube", "hourly_activity_profile", "cohort_retention", "late_arrival_profile", "store_daily_rank"]
+
+
+@pytest.mark.parametrize("name", ZONED)
+def test_results_do_not_depend_on_session_zone(spark, small, name):
+    from basketflow.plans import analytics, audits
+
+    job = next(getattr(m, name) for m in (core, audits, analytics) if hasattr(m, name))
+    statement = getattr(sql, name.upper() + "_SQL")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = rows(job(spark, small))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == sql_rows(duck(small), statement)
