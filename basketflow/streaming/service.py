@@ -63,11 +63,15 @@ def run_service(
     triggers: dict[str, str] | None = None,
     available_now: bool = False,
     delivery_lateness: str = jobs.DEFAULT_LATENESS,
+    targets: dict | None = None,
 ) -> ServiceOutputs:
     """Start the seven outputs from raw topic streams ``sources`` (carts, orders, deliveries).
 
     With ``available_now`` every output processes what is available and stops;
     otherwise each runs on its own processing-time trigger until stopped.
+    ``targets`` may send any of the five serving outputs elsewhere, for
+    example ``{"live_orders": sinks.jdbc_writer(url, "live_orders")}``;
+    the others are table folders under ``root``.
     """
     every = dict(DEFAULT_TRIGGERS, **(triggers or {}))
 
@@ -75,16 +79,20 @@ def run_service(
         return Trigger() if available_now else Trigger(every[name])
 
     out = ServiceOutputs(root)
+    chosen = dict(targets or {})
 
     def ck(name):
         return f"{root}/_checkpoints/{name}"
 
+    def to(name):
+        return chosen.get(name, out.path(name))
+
     out.queries = [
-        jobs.live_orders(sources["orders"], out.path("live_orders"), ck("live_orders"), trig("live_orders")),
-        jobs.location_minutes(sources["orders"], out.path("revenue_minute_windows"), ck("revenue_minute_windows"), trig("revenue_minute_windows")),
-        jobs.category_minutes(sources["orders"], out.path("revenue_category_windows"), ck("revenue_category_windows"), trig("revenue_category_windows")),
-        jobs.raw_deliveries(sources["deliveries"], out.path("raw_deliveries"), ck("raw_deliveries"), trig("raw_deliveries"), delivery_lateness),
-        jobs.raw_carts(sources["carts"], out.path("raw_carts"), ck("raw_carts"), trig("raw_carts")),
+        jobs.live_orders(sources["orders"], to("live_orders"), ck("live_orders"), trig("live_orders")),
+        jobs.location_minutes(sources["orders"], to("revenue_minute_windows"), ck("revenue_minute_windows"), trig("revenue_minute_windows")),
+        jobs.category_minutes(sources["orders"], to("revenue_category_windows"), ck("revenue_category_windows"), trig("revenue_category_windows")),
+        jobs.raw_deliveries(sources["deliveries"], to("raw_deliveries"), ck("raw_deliveries"), trig("raw_deliveries"), delivery_lateness),
+        jobs.raw_carts(sources["carts"], to("raw_carts"), ck("raw_carts"), trig("raw_carts")),
         jobs.archive_lake(sources["orders"], "orders", out.path("lake_orders"), ck("lake_orders"), trig("lake_orders")),
         jobs.archive_lake(sources["deliveries"], "deliveries", out.path("lake_deliveries"), ck("lake_deliveries"), trig("lake_deliveries"), delivery_lateness),
     ]
