@@ -48,10 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from ``SparkContext.getCheckpointDir()`` or ``spark.checkpoint.dir``;
     jobs that keep state or write intermediate tables need one of them set.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    root = context.getCheckpointDir() if context is not None else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root and spark.sparkContext.master.startswith("local"):
+        if root and context is not None:
+            context.setCheckpointDir(root)
+    if not root and context is not None and context.master.startswith("local"):
         # A local session runs on one machine, so a private folder is shared
         # by every task; clusters must name a shared folder instead.
         root = tempfile.mkdtemp(prefix="basketflow-")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.session import checkpoint_root
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet to ``path``."""
@@ -41,6 +43,7 @@ def backfill_lake(
     adds nothing. Rows repeated within ``rows`` are added once. Needs the
     session's checkpoint folder.
     """
+    checkpoint_root(spark)
     existing = lake_merged_scan(spark, path).select(*[F.col(k).alias(f"_old_{k}") for k in keys])
     cond = None
     for k in keys:

@@ -35,10 +35,13 @@ def spread(df: DataFrame) -> DataFrame:
     passes through untouched; a table stored as a few unsplittable files
     would otherwise decode its JSON in a few tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) plan as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_messages(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
