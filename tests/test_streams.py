@@ -172,3 +172,40 @@ def test_jdbc_sink_exactly_once(spark, small, scratch):
     again = spark.createDataFrame(first_batch.collect(), first_batch.schema)
     jdbc_append(again, 0, url, "live_orders", column_types=types)
     assert serving_scan(spark, "live_orders", url=url).count() == want.count()
+
+
+def test_append_mode_script_emits_closed_minutes_once(spark, scratch):
+    feed, table, ckpt = (os.path.join(scratch, x) for x in ("feed", "table", "ckpt"))
+    _write_step(spark, feed, 0, STEPS[0])
+    source = spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1).parquet(feed)
+    query = jobs.closed_minutes(source, table, ckpt, jobs.Trigger("200 milliseconds"))
+    try:
+        query.processAllAvailable()
+        for step, events in enumerate(STEPS[1:], start=1):
+            _write_step(spark, feed, step, events)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _as_tuples(read_append_table(spark, table)) == [(_t("10:00"), "N", 160.0, 3), (_t("10:01"), "S", 0.0, 1)]
+
+
+def test_id_only_dedup_keeps_first_copy(spark, scratch):
+    feed, table, ckpt = (os.path.join(scratch, x) for x in ("feed", "table", "ckpt"))
+    _write_step(spark, feed, 0, STEPS[0])
+    source = spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1).parquet(feed)
+    query = jobs.dedup_orders_by_id(source, table, ckpt, jobs.Trigger("200 milliseconds"))
+    try:
+        query.processAllAvailable()
+        for step, events in enumerate(STEPS[1:], start=1):
+            _write_step(spark, feed, step, events)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted((r["order_id"], r["order_timestamp"].replace(tzinfo=None)) for r in read_append_table(spark, table).collect())
+    assert got == [
+        ("o1", _t("10:00:10")),
+        ("o2", _t("10:00:50")),
+        ("o4", _t("10:01:00")),
+        ("o5", _t("10:20:00")),
+        ("o6", _t("10:16:00")),
+    ]
