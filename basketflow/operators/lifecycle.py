@@ -53,6 +53,37 @@ def abandoned_carts(carts: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def abandoned_within(
+    carts: DataFrame,
+    orders: DataFrame,
+    horizon: str = "30 minutes",
+    as_of=None,
+) -> DataFrame:
+    """Carts with no order in [cart time, cart time + ``horizon``], once the horizon has passed.
+
+    The batch twin of the streaming job: a cart is reported when no order
+    with its cart_id falls inside the horizon and ``cart time + horizon <=
+    as_of`` (all carts when ``as_of`` is None). Orders are few per cart_id,
+    so the equi-join on cart_id with a time condition stays narrow; null
+    cart ids never match.
+    """
+    span = F.expr(f"INTERVAL {horizon}")
+    o = orders.where(F.col("cart_id").isNotNull() & F.col("order_timestamp").isNotNull()).select(
+        F.col("cart_id").alias("_ocart"), F.col("order_timestamp").alias("_ots")
+    )
+    c = carts.where(F.col("timestamp").isNotNull())
+    if as_of is not None:
+        c = c.where(F.col("timestamp") + span <= as_of)
+    cond = (
+        (F.col("cart_id") == F.col("_ocart"))
+        & (F.col("_ots") >= F.col("timestamp"))
+        & (F.col("_ots") <= F.col("timestamp") + span)
+    )
+    return c.join(o, cond, "left_anti").select(
+        "cart_id", "user_id", F.col("timestamp").alias("cart_time"), "location"
+    )
+
+
 def order_delivery_join(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every clean order paired with every clean delivery of the same order_id."""
     o = orders.where(F.col("order_id").isNotNull()).select(

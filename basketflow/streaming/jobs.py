@@ -220,3 +220,16 @@ def dedup_orders_by_id(raw_orders: DataFrame, table: str, checkpoint: str, trigg
 def revenue_changelog(raw_orders: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger(), lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Every running per-minute store total each trigger emits, kept with its batch id."""
     return location_minutes(raw_orders, table, checkpoint, trigger, lateness)
+
+
+def rows_dropped_as_late(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped behind the watermark, over recent progress.
+
+    Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates``
+    progress reports; this sums their ``numRowsDroppedByWatermark``.
+    """
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.stateOperators:
+            total += op.numRowsDroppedByWatermark
+    return total

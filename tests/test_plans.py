@@ -38,3 +38,15 @@ def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(core.revenue_by_location(spark, small))
     scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln]
     assert scans and all("key" not in ln.split("ReadSchema:")[-1] for ln in scans)
+
+
+def test_delivery_performance_aggregates_before_joining(spark, small):
+    plan = _plan(core.delivery_performance(spark, small))
+    join_at = min(i for i, ln in enumerate(plan.splitlines()) if "Join" in ln)
+    below = "\n".join(plan.splitlines()[join_at:])
+    assert "HashAggregate" in below or "SortAggregate" in below
+
+
+def test_abandoned_carts_scans_each_topic_once(spark, small):
+    plan = _plan(core.abandoned_carts(spark, small))
+    assert sum("FileScan parquet" in ln for ln in plan.splitlines()) == 2

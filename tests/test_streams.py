@@ -209,3 +209,33 @@ def test_id_only_dedup_keeps_first_copy(spark, scratch):
         ("o5", _t("10:20:00")),
         ("o6", _t("10:16:00")),
     ]
+
+
+def test_late_row_is_counted(spark, scratch):
+    feed, table, ckpt = (os.path.join(scratch, x) for x in ("feed", "table", "ckpt"))
+    _write_step(spark, feed, 0, STEPS[0])
+    source = spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1).parquet(feed)
+    query = jobs.live_orders(source, table, ckpt, jobs.Trigger("200 milliseconds"))
+    try:
+        query.processAllAvailable()
+        for step, events in enumerate(STEPS[1:], start=1):
+            _write_step(spark, feed, step, events)
+            query.processAllAvailable()
+        assert jobs.rows_dropped_as_late(query) == 1
+    finally:
+        query.stop()
+    assert "o7" not in {r["order_id"] for r in read_append_table(spark, table).collect()}
+
+
+def test_batch_abandoned_within_horizon_matches_stream_rule(spark, small):
+    from pyspark.sql import functions as F
+
+    from basketflow.operators.lifecycle import abandoned_within
+    from basketflow.plans import core, streams
+
+    orders = core.clean_orders(spark, small)
+    watermark = orders.select(F.max("order_timestamp") - F.expr("INTERVAL 5 MINUTES")).first()[0]
+    batch = abandoned_within(core.clean_carts(spark, small), orders, as_of=F.lit(watermark))
+    stream = streams.abandoned_carts_stream(spark, small)
+    key = lambda df: {(r["cart_id"], r["cart_time"]) for r in df.select("cart_id", "cart_time").collect()}
+    assert key(batch) <= key(stream)
