@@ -139,6 +139,7 @@ def commerce_stream_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     outputs = run_service(sources, root, available_now=True)
     for q in outputs.queries:
         q.awaitTermination()
+    outputs.compact(spark)
     return outputs.summary(spark)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketflow.sources.lake import lake_merged_scan
 from basketflow.streaming import jobs
 from basketflow.streaming.jobs import Trigger
-from basketflow.streaming.sinks import read_append_table, read_keyed_table
+from basketflow.streaming.sinks import read_append_table, read_keyed_table, snapshot_keyed_table
 
 DEFAULT_TRIGGERS = {
     "live_orders": "5 seconds",
@@ -51,6 +51,11 @@ class ServiceOutputs:
             "lake_deliveries": lake_merged_scan(spark, self.path("lake_deliveries")),
         }
 
+    def compact(self, spark: SparkSession) -> None:
+        """Snapshot the two keyed revenue tables so reads stay proportional to live keys."""
+        snapshot_keyed_table(spark, self.path("revenue_minute_windows"), ["window_start", "location"])
+        snapshot_keyed_table(spark, self.path("revenue_category_windows"), ["window_start", "category"])
+
     def summary(self, spark: SparkSession) -> DataFrame:
         """(output, rows) for each of the seven outputs."""
         counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows") for name, df in self.tables(spark).items()]

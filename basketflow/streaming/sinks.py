@@ -42,15 +42,67 @@ def read_append_table(spark: SparkSession, path: str, with_batch: bool = False)
     return df if with_batch else df.drop(BATCH_COLUMN)
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> tuple[str, int] | None:
+    """(folder, last batch id folded in) of the newest snapshot, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{SNAPSHOTS}")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            upto = int(name.split("=", 1)[1])
+            if best is None or upto > best[1]:
+                best = (status.getPath().toString(), upto)
+    return best
+
+
+def _fold_latest(df: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]
+    latest = F.max(F.struct(F.col(BATCH_COLUMN), F.struct(*values).alias("row")))
+    return df.groupBy(*keys).agg(latest.alias("_l")).select(
+        *keys, F.col(f"_l.{BATCH_COLUMN}").alias(BATCH_COLUMN), *[F.col(f"_l.row.{c}").alias(c) for c in values]
+    )
+
+
 def read_keyed_table(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Current row per key: the one written by the key's latest batch.
 
-    A max over (batch id, row) per key, aggregated partially per task.
+    A max over (batch id, row) per key, aggregated partially per task. When a
+    snapshot exists, only it and the batches after it are read.
     """
-    df = spark.read.parquet(path)
-    values = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]
-    latest = F.max(F.struct(F.col(BATCH_COLUMN), F.struct(*values).alias("row")))
-    return df.groupBy(*keys).agg(latest.alias("_l")).select(*keys, *[F.col(f"_l.row.{c}").alias(c) for c in values])
+    batches = spark.read.parquet(path)
+    snap = _latest_snapshot(spark, path)
+    if snap is not None:
+        folder, upto = snap
+        batches = batches.where(F.col(BATCH_COLUMN) > upto).unionByName(spark.read.parquet(folder))
+    return _fold_latest(batches, keys).drop(BATCH_COLUMN)
+
+
+def snapshot_keyed_table(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+    """Fold the changelog into a new snapshot and return the last batch id it covers.
+
+    Readers switch to the snapshot once it is complete; batch folders are kept,
+    so a reader never sees a half-written state. Run it periodically to keep
+    reads proportional to the live keys instead of the whole history.
+    """
+    batches = spark.read.parquet(path)
+    upto = batches.select(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None:
+        return None
+    snap = _latest_snapshot(spark, path)
+    if snap is not None and snap[1] >= upto:
+        return snap[1]
+    if snap is not None:
+        batches = batches.where(F.col(BATCH_COLUMN) > snap[1]).unionByName(spark.read.parquet(snap[0]))
+    current = _fold_latest(batches.where(F.col(BATCH_COLUMN) <= upto), keys)
+    current.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SNAPSHOTS}/upto={upto}")
+    return upto
 
 
 def empty_table(spark: SparkSession, path: str, schema) -> None:

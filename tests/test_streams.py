@@ -239,3 +239,20 @@ def test_batch_abandoned_within_horizon_matches_stream_rule(spark, small):
     stream = streams.abandoned_carts_stream(spark, small)
     key = lambda df: {(r["cart_id"], r["cart_time"]) for r in df.select("cart_id", "cart_time").collect()}
     assert key(batch) <= key(stream)
+
+
+def test_keyed_snapshot_keeps_current_rows(spark, scratch):
+    from basketflow.streaming.sinks import snapshot_keyed_table
+
+    def batch(rows, bid):
+        write_batch(spark.createDataFrame(rows, "k string, v double"), bid, scratch)
+
+    batch([("a", 1.0), ("b", 1.0)], 0)
+    batch([("a", 2.0)], 1)
+    assert snapshot_keyed_table(spark, scratch, ["k"]) == 1
+    batch([("b", 3.0), ("c", 1.0)], 2)
+    batch([("b", 3.0), ("c", 1.0)], 2)
+    got = sorted(tuple(r) for r in read_keyed_table(spark, scratch, ["k"]).collect())
+    assert got == [("a", 2.0), ("b", 3.0), ("c", 1.0)]
+    assert snapshot_keyed_table(spark, scratch, ["k"]) == 2
+    assert sorted(tuple(r) for r in read_keyed_table(spark, scratch, ["k"]).collect()) == got
