@@ -38,6 +38,23 @@ def clean_stream(raw: DataFrame, topic: str, lateness: str = DEFAULT_LATENESS) -
     return clean_events(raw, schema, id_col, time_col, validate=validate, delay=lateness)
 
 
+SERVING_COLUMNS = {
+    "live_orders": schemas.LIVE_ORDER_COLUMNS,
+    "raw_carts": schemas.RAW_CART_COLUMNS,
+    "raw_deliveries": schemas.RAW_DELIVERY_COLUMNS,
+}
+
+
+def serving_projection(df: DataFrame, table: str) -> DataFrame:
+    """The target table's columns: 13 for live_orders, 4 for raw carts and deliveries.
+
+    Other tables (the rollups) pass through unchanged. Projecting before the
+    sink lets Spark prune the rest of the decoded event.
+    """
+    columns = SERVING_COLUMNS.get(table)
+    return df.select(*columns) if columns else df
+
+
 def items_as_json(df: DataFrame) -> DataFrame:
     """Replace the nested basket by its JSON text (null stays null)."""
     return df.withColumn("items", to_json_text("items")) if "items" in df.columns else df
@@ -69,19 +86,19 @@ def _start(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, mode: st
 
 def live_orders(raw_orders: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger(), lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Clean orders appended to the live_orders table, baskets as JSON text."""
-    rows = clean_stream(raw_orders, "orders", lateness).select(*schemas.LIVE_ORDER_COLUMNS)
+    rows = serving_projection(clean_stream(raw_orders, "orders", lateness), "live_orders")
     return _start(rows, "live_orders", checkpoint, trigger, "append", _sink(table, items_as_json))
 
 
 def raw_carts(raw_carts_stream: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger(), lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Clean carts (id, user, time, basket JSON) appended to the raw_carts table."""
-    rows = clean_stream(raw_carts_stream, "carts", lateness).select(*schemas.RAW_CART_COLUMNS)
+    rows = serving_projection(clean_stream(raw_carts_stream, "carts", lateness), "raw_carts")
     return _start(rows, "raw_carts", checkpoint, trigger, "append", _sink(table, items_as_json))
 
 
 def raw_deliveries(raw_deliveries_stream: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger(), lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Deduplicated (not validated) deliveries appended to the raw_deliveries table."""
-    rows = clean_stream(raw_deliveries_stream, "deliveries", lateness).select(*schemas.RAW_DELIVERY_COLUMNS)
+    rows = serving_projection(clean_stream(raw_deliveries_stream, "deliveries", lateness), "raw_deliveries")
     return _start(rows, "raw_deliveries", checkpoint, trigger, "append", _sink(table))
 
 
