@@ -8,6 +8,7 @@ the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.hashing import keyed_bucket
@@ -102,9 +103,27 @@ def cart_conversion_model(journeys: DataFrame) -> DataFrame:
     )
 
 
-def item_recommendations(lines: DataFrame, users: int | None = None, k: int = 5, rank: int = 8) -> DataFrame:
+def dense_index(values: DataFrame, column: str, out: str) -> DataFrame:
+    """Distinct ``column`` values numbered 0..n-1 without gathering them anywhere.
+
+    The distinct values are checkpointed so their partitioning is stable,
+    numbered inside each partition, and shifted by the row counts of the
+    partitions before it (a table with one row per partition).
+    """
+    distinct = values.select(column).where(F.col(column).isNotNull()).distinct().checkpoint(eager=True)
+    part = F.spark_partition_id()
+    numbered = distinct.withColumn("_p", part).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("_p").orderBy(column)) - 1
+    )
+    sizes = numbered.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_p", F.coalesce(F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_o")
+    )
+    return numbered.join(offsets, "_p").select(column, (F.col("_o") + F.col("_r")).cast("int").alias(out))
+
+
+def item_recommendations(lines: DataFrame, k: int = 5, rank: int = 8) -> DataFrame:
     """Top ``k`` items per customer from implicit-feedback ALS on units bought."""
-    from pyspark.ml.feature import StringIndexer
     from pyspark.ml.recommendation import ALS
 
     bought = (
@@ -112,21 +131,24 @@ def item_recommendations(lines: DataFrame, users: int | None = None, k: int = 5,
         .groupBy("user_id", "item_name")
         .agg(F.sum(F.coalesce(F.col("quantity"), F.lit(1))).cast("float").alias("units"))
     )
-    user_ix = StringIndexer(inputCol="user_id", outputCol="_u").fit(bought)
-    item_ix = StringIndexer(inputCol="item_name", outputCol="_i").fit(bought)
-    indexed = item_ix.transform(user_ix.transform(bought))
+    users = dense_index(bought, "user_id", "_u")
+    items = dense_index(bought, "item_name", "_i")
+    indexed = bought.join(users, "user_id").join(items, "item_name")
     als = ALS(
         userCol="_u", itemCol="_i", ratingCol="units", implicitPrefs=True, rank=rank,
         maxIter=10, regParam=0.05, coldStartStrategy="drop", seed=7,
     )
-    model = als.fit(indexed.select(F.col("_u").cast("int"), F.col("_i").cast("int"), "units"))
+    model = als.fit(indexed.select("_u", "_i", "units"))
     recs = model.recommendForAllUsers(k).select("_u", F.posexplode("recommendations").alias("_pos", "_r"))
-    users_map = indexed.select(F.col("_u").cast("int").alias("_u"), "user_id").distinct()
-    items_map = indexed.select(F.col("_i").cast("int").alias("_i"), "item_name").distinct()
     return (
-        recs.select("_u", (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_r._i").alias("_i"), F.col("_r.rating").cast("double").alias("score"))
-        .join(users_map, "_u")
-        .join(items_map, "_i")
+        recs.select(
+            "_u",
+            (F.col("_pos") + 1).cast("int").alias("rank"),
+            F.col("_r._i").alias("_i"),
+            F.col("_r.rating").cast("double").alias("score"),
+        )
+        .join(users, "_u")
+        .join(items, "_i")
         .select("user_id", "rank", "item_name", "score")
     )
 

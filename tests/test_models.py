@@ -55,3 +55,12 @@ def test_forecast_covers_next_day(spark, small):
     hours = fc.select("hour_start").distinct().collect()
     assert all(h[0].date() > last.date() for h in hours)
     assert fc.where(F.col("forecast_orders") < 0).count() == 0
+
+
+def test_dense_index_numbers_each_value_once(spark):
+    from basketflow.operators.models import dense_index
+
+    values = spark.createDataFrame([(f"u{i % 37}",) for i in range(500)] + [(None,)], "user_id string").repartition(7)
+    ids = dense_index(values, "user_id", "ix").collect()
+    assert sorted(r["ix"] for r in ids) == list(range(37))
+    assert len({r["user_id"] for r in ids}) == 37
