@@ -550,7 +550,7 @@ END"""
 JSON_FIELD_CENSUS_SQL = f"""
 WITH t AS (SELECT topic, TRY(decode(value)) AS txt FROM {_ALL_MESSAGES}),
 o AS (SELECT topic, txt::JSON AS doc FROM t WHERE json_valid(txt) AND json_type(txt) = 'OBJECT'),
-k AS (SELECT topic, doc, unnest(json_keys(doc)) AS field FROM o),
+k AS (SELECT topic, doc, unnest(list_distinct(json_keys(doc))) AS field FROM o),
 v AS (
   SELECT topic, field, {_KIND} AS expected,
     CASE WHEN json_type(doc, '$."' || field || '"') IN {_NUMBER_TYPES} THEN 'NUMBER'
