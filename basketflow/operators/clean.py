@@ -29,9 +29,10 @@ def with_lateness(df: DataFrame, time_col: str, delay: str | None) -> DataFrame:
 def dedup_events(df: DataFrame, id_col: str, time_col: str) -> DataFrame:
     """One row per (id, event time); null ids or times compare equal.
 
-    Runs as a hash aggregate with a map-side partial step, so repeated keys
-    collapse before the shuffle. On a watermarked stream the watermark evicts
-    the dedup state.
+    Runs as an aggregate with a map-side partial step (sort-based, since rows
+    carry nested baskets), so repeated keys collapse before the shuffle and a
+    hot key never gathers all its copies in one task. On a watermarked stream
+    the watermark evicts the dedup state.
     """
     return df.dropDuplicates([id_col, time_col])
 
