@@ -42,3 +42,18 @@ def test_transforms_ignore_partitioning(spark, small):
     assert speeds(carts) == speeds(carts.repartition(5))
     sample = lambda df: rows(transforms.keyed_sample(df, "cart_id"))
     assert sample(carts) == sample(carts.repartition(11))
+
+
+def test_clean_lake_feeds_the_same_analytics(spark, small, scratch):
+    from basketflow.operators import lifecycle
+    from basketflow.plans.lakehouse import build_clean_lake, read_clean
+
+    build_clean_lake(spark, small, scratch)
+    orders = read_clean(spark, scratch, "orders")
+    deliveries = read_clean(spark, scratch, "deliveries")
+    assert rows(orders) == rows(core.clean_orders(spark, small))
+    assert rows(metrics.revenue_by_location(orders)) == rows(core.revenue_by_location(spark, small))
+    assert rows(lifecycle.delivery_performance(orders, deliveries)) == rows(core.delivery_performance(spark, small))
+    one_day = read_clean(spark, scratch, "orders", since="2026-03-04")
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
