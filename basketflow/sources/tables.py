@@ -28,12 +28,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it has fewer splits than cores.
+def spread(df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Hash a scan over the cluster's cores when it has fewer splits than cores.
 
     A large table already scans in many more splits than there are cores and
     passes through untouched; a table stored as a few unsplittable files
-    would otherwise decode its JSON in a few tasks.
+    would otherwise decode its JSON in a few tasks. Hashing on the message
+    position spreads rows evenly and, unlike round-robin, needs no sort to
+    stay deterministic when a task is retried.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -41,7 +43,10 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without a local SparkContext (Spark Connect) plan as is.
         return df
-    return df.repartition(cores) if splits < cores else df
+    if splits >= cores:
+        return df
+    present = [k for k in keys if k in df.columns]
+    return df.repartition(cores, *present) if present else df.repartition(cores)
 
 
 def read_messages(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
