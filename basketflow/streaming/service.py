@@ -51,6 +51,18 @@ class ServiceOutputs:
             "lake_deliveries": lake_merged_scan(spark, self.path("lake_deliveries")),
         }
 
+    def await_any(self, spark: SparkSession, timeout: int | None = None) -> None:
+        """Block until any output ends (or fails); the service is then restarted as a whole."""
+        if timeout is None:
+            spark.streams.awaitAnyTermination()
+        else:
+            spark.streams.awaitAnyTermination(timeout)
+
+    def stop(self) -> None:
+        """Stop every output; each resumes from its checkpoint on the next start."""
+        for q in self.queries:
+            q.stop()
+
     def compact(self, spark: SparkSession) -> None:
         """Snapshot the two keyed revenue tables so reads stay proportional to live keys."""
         snapshot_keyed_table(spark, self.path("revenue_minute_windows"), ["window_start", "location"])

@@ -256,3 +256,30 @@ def test_keyed_snapshot_keeps_current_rows(spark, scratch):
     assert got == [("a", 2.0), ("b", 3.0), ("c", 1.0)]
     assert snapshot_keyed_table(spark, scratch, ["k"]) == 2
     assert sorted(tuple(r) for r in read_keyed_table(spark, scratch, ["k"]).collect()) == got
+
+
+def test_service_runs_on_triggers_and_resumes(spark, small, scratch):
+    import time
+
+    from basketflow.sources.tables import read_message_stream
+    from basketflow.streaming.service import run_service
+
+    def start():
+        sources = {t: read_message_stream(spark, small, t) for t in ("carts", "orders", "deliveries")}
+        triggers = {name: "1 second" for name in ("live_orders", "revenue_minute_windows", "revenue_category_windows", "raw_deliveries", "raw_carts", "lake_orders", "lake_deliveries")}
+        return run_service(sources, scratch, triggers=triggers)
+
+    first = start()
+    deadline = time.time() + 120
+    while time.time() < deadline and any(q.lastProgress is None for q in first.queries):
+        time.sleep(1)
+    for q in first.queries:
+        q.processAllAvailable()
+    first.stop()
+    counts = {r["output"]: r["rows"] for r in first.summary(spark).collect()}
+    second = start()
+    for q in second.queries:
+        q.processAllAvailable()
+    second.stop()
+    assert {r["output"]: r["rows"] for r in second.summary(spark).collect()} == counts
+    assert counts["live_orders"] > 0 and counts["raw_carts"] > 0
