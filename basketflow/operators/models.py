@@ -79,7 +79,8 @@ def cart_conversion_model(journeys: DataFrame) -> DataFrame:
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    data = cart_features(journeys)
+    # Several estimators pass over the features; cut the decode-and-join lineage once.
+    data = cart_features(journeys).checkpoint(eager=True)
     train = data.where(~held_out("cart_id"))
     test = data.where(held_out("cart_id"))
     pipeline = Pipeline(
@@ -130,6 +131,7 @@ def item_recommendations(lines: DataFrame, k: int = 5, rank: int = 8) -> DataFra
         lines.where(F.col("user_id").isNotNull() & F.col("item_name").isNotNull())
         .groupBy("user_id", "item_name")
         .agg(F.sum(F.coalesce(F.col("quantity"), F.lit(1))).cast("float").alias("units"))
+        .checkpoint(eager=True)
     )
     users = dense_index(bought, "user_id", "_u")
     items = dense_index(bought, "item_name", "_i")
@@ -169,7 +171,7 @@ def customer_segments(journeys: DataFrame, first_orders: DataFrame, k: int = 4)
         F.count(F.lit(1)).cast("double").alias("carts"), F.avg(F.col("converted").cast("double")).alias("conversion")
     )
     feats = carts.join(orders, "user_id", "left").na.fill(0.0)
-    feats = feats.withColumn("recency_days", F.coalesce(F.col("recency_days"), F.lit(0.0)))
+    feats = feats.withColumn("recency_days", F.coalesce(F.col("recency_days"), F.lit(0.0))).checkpoint(eager=True)
     cols = ["carts", "conversion", "frequency", "spend", "recency_days", "lines_per_order"]
     assembled = VectorAssembler(inputCols=cols, outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True).fit(assembled).transform(assembled)
