@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.hashing import keyed_bucket
 from basketflow.functions.joins import spread_key
+from basketflow.session import checkpoint_root
 from basketflow.functions.time import (
     MICROS_PER_MINUTE,
     minutes_between,
@@ -80,6 +81,7 @@ def cart_conversion_model(journeys: DataFrame) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     # Several estimators pass over the features; cut the decode-and-join lineage once.
+    checkpoint_root(journeys.sparkSession)
     data = cart_features(journeys).checkpoint(eager=True)
     train = data.where(~held_out("cart_id"))
     test = data.where(held_out("cart_id"))
@@ -111,6 +113,7 @@ def dense_index(values: DataFrame, column: str, out: str) -> DataFrame:
     numbered inside each partition, and shifted by the row counts of the
     partitions before it (a table with one row per partition).
     """
+    checkpoint_root(values.sparkSession)
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct().checkpoint(eager=True)
     part = F.spark_partition_id()
     numbered = distinct.withColumn("_p", part).withColumn(
@@ -127,6 +130,7 @@ def item_recommendations(lines: DataFrame, k: int = 5, rank: int = 8) -> DataFra
     """Top ``k`` items per customer from implicit-feedback ALS on units bought."""
     from pyspark.ml.recommendation import ALS
 
+    checkpoint_root(lines.sparkSession)
     bought = (
         lines.where(F.col("user_id").isNotNull() & F.col("item_name").isNotNull())
         .groupBy("user_id", "item_name")
@@ -160,6 +164,7 @@ def customer_segments(journeys: DataFrame, first_orders: DataFrame, k: int = 4)
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
+    checkpoint_root(first_orders.sparkSession)
     end = first_orders.select(F.max("order_timestamp")).scalar()
     orders = first_orders.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).cast("double").alias("frequency"),
