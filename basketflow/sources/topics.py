@@ -18,26 +18,41 @@ def topic_stream(
     start: str = "earliest",
     max_per_trigger: int | None = 15000,
     fail_on_loss: bool = False,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Stream ``topic`` as (key, value, topic, partition, offset, timestamp, ...)."""
+    """Stream ``topic`` as (key, value, topic, partition, offset, timestamp, ...).
+
+    A topic has far fewer partitions than a cluster has cores; offset ranges
+    are split into at least ``min_partitions`` tasks (default: the cluster's
+    parallelism) so JSON decoding uses every core.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topic)
         .option("startingOffsets", start)
         .option("failOnDataLoss", str(fail_on_loss).lower())
+        .option("minPartitions", min_partitions or _parallelism(spark))
     )
     if max_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
     return reader.load()
 
 
+def _parallelism(spark: SparkSession) -> int:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def topic_range(
     spark: SparkSession,
     brokers: str,
     topic: str,
     starting: str = "earliest",
     ending: str = "latest",
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """A bounded batch read of a topic's offset range (for backfills)."""
     return (
@@ -46,6 +61,7 @@ def topic_range(
         .option("subscribe", topic)
         .option("startingOffsets", starting)
         .option("endingOffsets", ending)
+        .option("minPartitions", min_partitions or _parallelism(spark))
         .load()
     )
 
