@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.joins import spread_key
+from basketflow.session import checkpoint_root
 from basketflow.functions.time import MICROS_PER_MINUTE, minutes_between, utc_date, utc_hour, utc_hour_of_day
 
 
@@ -336,7 +337,12 @@ def cart_sessions(
     w1 = Window.partitionBy("user_id", "_chunk").orderBy("_t")
     prev = F.lag("_t").over(w1)
     starts = rows.withColumn("_new", F.when(prev.isNull() | (F.col("_t") - prev >= gap), 1).otherwise(0))
-    local = starts.withColumn("_seq", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
+    # The tagged rows feed both the stitching and the final tally; materialise
+    # them once in the shared checkpoint folder instead of decoding twice.
+    checkpoint_root(carts.sparkSession)
+    local = starts.withColumn("_seq", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0))).checkpoint(
+        eager=True
+    )
     pieces = local.groupBy("user_id", "_chunk", "_seq").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
     w2 = Window.partitionBy("user_id").orderBy("_first")
     prev_last = F.lag("_last").over(w2)
