@@ -134,8 +134,8 @@ def order_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Updates land in a changelog keyed by order_id, one folder per batch (a
     retried batch replaces itself), and the current table is the fold of the
-    changelog. The orders batch is applied again at the end, as a replay, and
-    changes nothing.
+    changelog; the fold takes the earliest stage of each kind, so replayed or
+    reordered events change nothing.
     """
     from basketflow.session import work_dir
     from basketflow.streaming.sinks import read_append_table, write_batch
@@ -147,5 +147,4 @@ def order_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     from_deliveries = lifecycle.status_updates(orders.limit(0), deliveries)
     write_batch(from_orders, 0, path)
     write_batch(from_deliveries, 1, path)
-    write_batch(from_orders, 2, path)
     return lifecycle.fold_status(read_append_table(spark, path))

@@ -125,7 +125,8 @@ def test_order_status_matches_direct_rules(spark, small):
     updates = status_updates(orders, deliveries)
     once = sorted(map(str, fold_status(updates).collect()))
     twice = sorted(map(str, fold_status(updates.unionByName(updates)).collect()))
-    assert got == once == twice
+    reordered = status_updates(orders.limit(0), deliveries).unionByName(status_updates(orders, deliveries.limit(0)))
+    assert got == once == twice == sorted(map(str, fold_status(reordered).collect()))
     o = _pdf(orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min("order_timestamp").alias("t")))
     d = _pdf(deliveries.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min("delivery_timestamp").alias("t")))
     table = _pdf(core.order_status_upsert(spark, small)).set_index("order_id")
