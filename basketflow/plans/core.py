@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketflow import schemas
 from basketflow.functions.text import lenient_utf8
 from basketflow.operators import lifecycle, metrics, reports
-from basketflow.operators.clean import earliest_orders, rejection_reason
+from basketflow.operators.clean import earliest_orders, rejection_reason, valid_totals
 from basketflow.operators.decode import decode_messages
 from basketflow.plans.common import cleaned, decoded
 from basketflow.sources.tables import read_messages
@@ -104,9 +104,20 @@ def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_from_orders(clean_orders(spark, tables_dir))
 
 
+def latest_order_time(spark: SparkSession, tables_dir: str):
+    """Latest order time of the clean orders, as a scalar subquery.
+
+    Deduplication keeps every (order_id, order_timestamp) pair, so the maximum
+    over validated orders is the same and needs no dedup shuffle.
+    """
+    valid = valid_totals(decoded(spark, tables_dir, "orders"))
+    return reports.latest_time(valid, "order_timestamp")
+
+
 def recent_sales(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Sale lines of the 15 minutes before ``as_of`` (default: latest clean order time)."""
-    return reports.recent_rows(sales(spark, tables_dir), "order_time", as_of)
+    ref = latest_order_time(spark, tables_dir) if as_of is None else as_of
+    return reports.recent_rows(sales(spark, tables_dir), "order_time", ref)
 
 
 def item_sales(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.operators import transforms
-from basketflow.operators.reports import latest_time
-from basketflow.plans.core import clean_carts, clean_orders
+from basketflow.plans.core import clean_carts, clean_orders, latest_order_time
 from basketflow.sources.tables import read_catalog
 
 
@@ -44,7 +43,7 @@ def project_deliveries(spark: SparkSession, tables_dir: str, as_of=None) -> Data
     ``as_of`` defaults to the latest clean order time.
     """
     orders = clean_orders(spark, tables_dir)
-    ref = F.lit(as_of).cast("timestamp") if as_of is not None else latest_time(orders, "order_timestamp")
+    ref = F.lit(as_of).cast("timestamp") if as_of is not None else latest_order_time(spark, tables_dir)
     return transforms.project_deliveries(orders, ref)
 
 
