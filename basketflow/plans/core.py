@@ -136,8 +136,16 @@ def top_items(spark: SparkSession, tables_dir: str, as_of=None, k: int = 5) -> D
 
 
 def sales_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Top items and headline numbers in one record."""
-    return reports.sales_snapshot(recent_sales(spark, tables_dir, as_of))
+    """Top items and headline numbers in one record.
+
+    The recent window is small by definition; it is materialised once so the
+    chart and the headline numbers do not each decode the order history.
+    """
+    from basketflow.session import checkpoint_root
+
+    checkpoint_root(spark)
+    recent = recent_sales(spark, tables_dir, as_of).checkpoint(eager=True)
+    return reports.sales_snapshot(recent)
 
 
 def order_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
