@@ -8,8 +8,6 @@ FP-growth.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +68,3 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01) -> DataFram
         F.col("freq").cast("bigint").alias("orders"),
         (F.col("freq") / n).alias("support"),
     )
-
-
-def min_count(min_support: float, n: int) -> int:
-    """Smallest basket count that meets ``min_support`` of ``n`` baskets."""
-    return math.ceil(min_support * n)

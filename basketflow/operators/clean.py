@@ -80,9 +80,6 @@ def earliest_orders(decoded_orders: DataFrame, columns: list[str]) -> DataFrame:
     return earliest_per_key(valid, "order_id", order, columns)
 
 
-REJECT_REASONS = ("unreadable", "missing_id", "missing_time", "bad_total")
-
-
 def rejection_reason(
     event_columns: list[str], id_col: str, time_col: str, total_col: str = "cart_total"
 ) -> Column:

@@ -16,9 +16,6 @@ from pyspark.sql import Window
 
 from basketflow.operators.metrics import line_items
 
-SALES_COLUMNS = ["item", "price", "order_time"]
-
-
 def sales_from_orders(orders: DataFrame) -> DataFrame:
     """One sale per basket line: item_name, subtotal and order_timestamp."""
     lines = line_items(orders, keep=("order_timestamp",))

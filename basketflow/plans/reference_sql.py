@@ -613,8 +613,6 @@ SELECT s.user_id, min(s."timestamp") AS session_start, max(s."timestamp") + INTE
   count(*) AS carts, sum(s.cart_total) AS value, count(DISTINCT conv.cart_id) AS converted
 FROM s LEFT JOIN conv ON s.cart_id = conv.cart_id GROUP BY s.user_id, s.sid"""
 
-_LIVE_ORDER_NAMES = ", ".join(f'"{n}"' for n, _ in ORDER_FIELDS if n != "items")
-
 INGEST_LIVE_ORDERS_SQL = f"""
 SELECT cart_id, user_id, location, "timestamp", to_json(items)::VARCHAR AS items, cart_total, chaos_type,
   discount_code, app_version, order_id, order_timestamp, delivery_speed, status

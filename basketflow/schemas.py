@@ -61,22 +61,6 @@ MESSAGE = T.StructType(
     ]
 )
 
-# Product catalog rows: category -> list of products.
-PRODUCT = T.StructType(
-    [
-        T.StructField("name", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("weight", T.IntegerType()),
-    ]
-)
-
-# Event schema, event-time column and identity column per topic.
-TOPICS = {
-    "carts": (CART, "timestamp", "cart_id"),
-    "orders": (ORDER, "order_timestamp", "order_id"),
-    "deliveries": (DELIVERY, "delivery_timestamp", "order_id"),
-}
-
 # Fields that an order row carries in the serving table and lake.
 LIVE_ORDER_COLUMNS = ORDER_COLUMNS
 RAW_CART_COLUMNS = ["cart_id", "user_id", "timestamp", "items"]

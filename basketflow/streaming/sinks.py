@@ -105,11 +105,6 @@ def snapshot_keyed_table(spark: SparkSession, path: str, keys: list[str]) -> int
     return upto
 
 
-def empty_table(spark: SparkSession, path: str, schema) -> None:
-    """Create an empty table folder so readers work before the first batch lands."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}=-1")
-
-
 def _run_jdbc(spark: SparkSession, url: str, props: dict[str, str], statement: str, batch_id: int) -> None:
     """Run one parameterised statement on the Spark driver's JDBC connection."""
     jvm = spark.sparkContext._jvm
