@@ -57,3 +57,12 @@ def test_clean_lake_feeds_the_same_analytics(spark, small, scratch):
     one_day = read_clean(spark, scratch, "orders", since="2026-03-04")
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_command_line_runs_a_job(spark, small, scratch):
+    from basketflow.__main__ import find_job, main
+
+    out = f"{scratch}/rev"
+    assert main(["run", "revenue_by_location", "--tables", small, "--out", out]) == 0
+    assert rows(spark.read.parquet(out)) == rows(core.revenue_by_location(spark, small))
+    assert find_job("sales_kpis") is core.sales_kpis
