@@ -140,3 +140,19 @@ def test_late_rows_by_topic_agrees_for_carts(spark, small):
     assert carts == {(r["partition"], r["offset"]) for r in audits.late_rows_dropped(spark, small).collect()}
     topics = {r["topic"] for r in per_topic.select("topic").distinct().collect()}
     assert topics <= {"carts", "orders", "deliveries"}
+
+
+def test_delivery_quantiles_rank_fraction(spark, odd):
+    from basketflow.operators.lifecycle import order_delivery_join
+
+    pairs = order_delivery_join(core.clean_orders(spark, odd), core.clean_deliveries(spark, odd))
+    minutes = (F.unix_micros("delivery_timestamp") - F.unix_micros("order_timestamp")) / 60e6
+    pdf = _pdf(pairs.where(F.col("order_timestamp").isNotNull() & F.col("delivery_timestamp").isNotNull()).select("order_speed", minutes.alias("m")))
+    got = {r["order_speed"]: r for r in analytics.delivery_minutes_quantiles(spark, odd).collect()}
+    for speed, group in pdf.groupby(pdf.order_speed.fillna("<null>")):
+        row = got[None if speed == "<null>" else speed]
+        values = group.m.to_numpy()
+        assert row["n"] == len(values)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            frac = (values <= row[col]).mean()
+            assert abs(frac - q) <= 0.01 or (frac >= q and (values < row[col]).mean() < q), (speed, col)
