@@ -45,9 +45,16 @@ def clean_events(
     validate: bool = True,
     delay: str | None = None,
     keep: tuple[str, ...] = (),
+    fields: list[str] | None = None,
 ) -> DataFrame:
-    """Decode -> validate totals -> watermark -> deduplicate on (id, time)."""
-    decoded = decode_messages(messages, schema, keep=keep)
+    """Decode -> validate totals -> watermark -> deduplicate on (id, time).
+
+    ``fields`` limits the decoded event fields; the id, time and (when
+    validating) total are always decoded.
+    """
+    if fields is not None:
+        fields = list(dict.fromkeys([*fields, id_col, time_col, *(["cart_total"] if validate else [])]))
+    decoded = decode_messages(messages, schema, keep=keep, fields=fields)
     checked = valid_totals(decoded, enabled=validate)
     return dedup_events(with_lateness(checked, time_col, delay), id_col, time_col)
 

@@ -43,16 +43,27 @@ def parse_event(value: Column | str, schema: T.StructType) -> Column:
     )
 
 
+def select_fields(schema: T.StructType, fields: list[str] | None) -> T.StructType:
+    """``schema`` limited to ``fields`` (in declared order); all fields when None."""
+    if fields is None:
+        return schema
+    wanted = set(fields)
+    return T.StructType([f for f in schema.fields if f.name in wanted])
+
+
 def decode_messages(
     messages: DataFrame,
     schema: T.StructType,
     keep: tuple[str, ...] = ("partition", "offset"),
+    fields: list[str] | None = None,
 ) -> DataFrame:
     """One typed row per message, message columns in ``keep`` copied first.
 
     The parsed struct is unpacked by a generator (``inline`` of a one-element
     array), which filters on event fields cannot be pushed beneath; so each
-    message is parsed once even when a validation filter follows.
+    message is parsed once even when a validation filter follows. With
+    ``fields`` only those event fields are built; the parser skips the rest
+    (notably the nested basket) while still rejecting malformed text.
     """
-    event = F.array(parse_event("value", schema))
+    event = F.array(parse_event("value", select_fields(schema, fields)))
     return messages.select(*[F.col(c) for c in keep], F.inline(event))

@@ -21,13 +21,16 @@ TOPIC_KEYS = {
 }
 
 
-def decoded(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
+def decoded(spark: SparkSession, tables_dir: str, topic: str, fields: list[str] | None = None) -> DataFrame:
     """(partition, offset, event fields...) for every message of ``topic``."""
-    return decode_messages(read_messages(spark, tables_dir, topic), TOPIC_SCHEMAS[topic])
+    return decode_messages(read_messages(spark, tables_dir, topic), TOPIC_SCHEMAS[topic], fields=fields)
 
 
-def cleaned(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    """Validated (carts, orders) and deduplicated event rows of ``topic``."""
+def cleaned(spark: SparkSession, tables_dir: str, topic: str, fields: list[str] | None = None) -> DataFrame:
+    """Validated (carts, orders) and deduplicated event rows of ``topic``.
+
+    ``fields`` limits the decoded fields to what a job reads.
+    """
     id_col, time_col, validate = TOPIC_KEYS[topic]
     return clean_events(
         read_messages(spark, tables_dir, topic),
@@ -35,4 +38,5 @@ def cleaned(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
         id_col,
         time_col,
         validate=validate,
+        fields=fields,
     )

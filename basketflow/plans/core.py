@@ -71,37 +71,44 @@ def order_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and order count per minute of order time and store."""
-    return metrics.revenue_by_location(clean_orders(spark, tables_dir))
+    orders = cleaned(spark, tables_dir, "orders", ["location", "cart_total"])
+    return metrics.revenue_by_location(orders)
 
 
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line revenue and units per minute of order time and item category."""
-    return metrics.revenue_by_category(clean_orders(spark, tables_dir))
+    return metrics.revenue_by_category(cleaned(spark, tables_dir, "orders", ["items"]))
 
 
 def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean carts that no clean order with an order_id claims."""
     return lifecycle.abandoned_carts(
-        clean_carts(spark, tables_dir), clean_orders(spark, tables_dir)
+        cleaned(spark, tables_dir, "carts", ["user_id", "items"]),
+        cleaned(spark, tables_dir, "orders", ["cart_id"]),
     )
 
 
+ORDER_PAIR_FIELDS = ["delivery_speed", "location", "cart_total"]
+
+
 def order_delivery_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean order with every clean delivery of its order_id."""
     return lifecycle.order_delivery_join(
-        clean_orders(spark, tables_dir), clean_deliveries(spark, tables_dir)
+        cleaned(spark, tables_dir, "orders", ORDER_PAIR_FIELDS),
+        cleaned(spark, tables_dir, "deliveries", ["delivery_speed"]),
     )
 
 
 def delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean delivery minutes and completed deliveries per delivery hour and order speed."""
     return lifecycle.delivery_performance(
-        clean_orders(spark, tables_dir), clean_deliveries(spark, tables_dir)
+        cleaned(spark, tables_dir, "orders", ["delivery_speed"]),
+        cleaned(spark, tables_dir, "deliveries", []),
     )
 
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sales_from_orders(clean_orders(spark, tables_dir))
+    return reports.sales_from_orders(cleaned(spark, tables_dir, "orders", ["items"]))
 
 
 def latest_order_time(spark: SparkSession, tables_dir: str):
@@ -110,7 +117,7 @@ def latest_order_time(spark: SparkSession, tables_dir: str):
     Deduplication keeps every (order_id, order_timestamp) pair, so the maximum
     over validated orders is the same and needs no dedup shuffle.
     """
-    valid = valid_totals(decoded(spark, tables_dir, "orders"))
+    valid = valid_totals(decoded(spark, tables_dir, "orders", ["order_timestamp", "cart_total"]))
     return reports.latest_time(valid, "order_timestamp")
 
 
