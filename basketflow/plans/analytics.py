@@ -11,6 +11,7 @@ from basketflow.operators.lifecycle import order_delivery_join as pair_rows
 from basketflow.operators.metrics import line_items
 from basketflow.operators.metrics import revenue_by_location as minute_revenue
 from basketflow.operators.transforms import DEFAULT_DELAY_MINUTES, DELAY_MINUTES
+from basketflow.plans.common import cleaned
 from basketflow.plans.core import clean_carts, clean_deliveries, clean_orders, dedup_orders_by_id
 from basketflow.session import work_dir
 from basketflow.sources.lake import write_table
@@ -19,9 +20,9 @@ from basketflow.sources.tables import read_messages, read_stores
 
 def _journeys(spark, tables_dir, extra=()):
     return journeys.cart_journeys(
-        clean_carts(spark, tables_dir),
-        clean_orders(spark, tables_dir),
-        clean_deliveries(spark, tables_dir),
+        cleaned(spark, tables_dir, "carts", ["user_id", *extra]),
+        cleaned(spark, tables_dir, "orders", ["cart_id", "delivery_speed"]),
+        cleaned(spark, tables_dir, "deliveries", []),
         list(extra),
     )
 
@@ -102,14 +103,14 @@ def hourly_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_cart_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's carts grouped into sessions split by 30 idle minutes."""
-    orders = clean_orders(spark, tables_dir)
+    orders = cleaned(spark, tables_dir, "orders", ["cart_id"])
     converted = orders.where(F.col("cart_id").isNotNull() & F.col("order_timestamp").isNotNull()).select("cart_id")
-    return journeys.cart_sessions(clean_carts(spark, tables_dir), converted)
+    return journeys.cart_sessions(cleaned(spark, tables_dir, "carts", ["user_id"]), converted)
 
 
 def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order revenue per hour and day, per store and for all stores."""
-    return revenue.revenue_rollup(clean_orders(spark, tables_dir))
+    return revenue.revenue_rollup(cleaned(spark, tables_dir, "orders", ["location"]))
 
 
 def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,7 +90,8 @@ def catalog_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_rows_dropped(spark: SparkSession, tables_dir: str, delay_seconds: int = 300) -> DataFrame:
     """Cart messages a five-minute watermark discards when the topic is read in send order."""
     msgs = read_messages(spark, tables_dir, "carts").withColumnRenamed("timestamp", "sent")
-    events = decode_messages(msgs, schemas.CART, keep=("partition", "offset", "sent"))
+    fields = ["cart_id", "timestamp", "cart_total"]
+    events = decode_messages(msgs, schemas.CART, keep=("partition", "offset", "sent"), fields=fields)
     valid = valid_totals(events).where(F.col("timestamp").isNotNull())
     return audit.late_rows(
         valid.select("partition", "offset", "sent", "cart_id", F.col("timestamp").alias("event_time")),
