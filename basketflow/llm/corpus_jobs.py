@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import simhash, stateful_dedup, toxicity
+from basketflow.llm import packed_sequences, personal_data, simhash, stateful_dedup, toxicity
 from basketflow.sources.tables import read_table
 
 
@@ -54,3 +56,33 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"), score.alias("score"))
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the base spans, and all spans as text."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    found = docs.select("doc_id", personal_data.span_column(personal_data.fit_tagger(docs), "text").alias("found"))
+
+    def as_text(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("found", lambda s: s["rule"])
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(as_text(base), 256).alias("base_sha256"), as_text(F.col("found")).alias("spans"))
+
+
+def tokenizer_file(name: str) -> str:
+    """Content of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return f.read()
+
+
+def pack_sequences(docs: DataFrame) -> DataFrame:
+    pieces = packed_sequences.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
+    return packed_sequences.place_pieces(pieces).withColumnRenamed("id", "doc_id")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 4,096 tokens."""
+    return pack_sequences(documents(spark, tables_dir))
