@@ -61,30 +61,29 @@ def fit(texts: list[str | None], toxic: np.ndarray, smoothing: float = 1.0, feat
     if share in (0.0, 1.0):
         return LinearModel(np.zeros(size, np.float32), 500.0 if share else -500.0)
     buckets = [gram_buckets(t).astype(np.int32) for t in texts]
-    row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(b) for b in buckets])
-    column = np.concatenate(buckets)
-    bad = toxic[row] == 1
-    in_toxic = np.bincount(column[bad], minlength=size)
-    in_clean = np.bincount(column[~bad], minlength=size)
+    in_toxic, in_clean = np.zeros(size), np.zeros(size)
+    for found, label in zip(buckets, toxic):
+        (in_toxic if label else in_clean)[found] += 1
     p, q = in_toxic + smoothing, in_clean + smoothing
     ratio = np.log((p / p.sum()) / (q / q.sum()))
     # A ratio counts by how many standard errors it lies from that of an n-gram that tells nothing.
     centred = np.log((p / (toxic.sum() + 2)) / (q / (len(toxic) - toxic.sum() + 2)))
     surety = np.abs(centred) / np.sqrt(1 / p + 1 / q)
     ratio[np.argsort(-surety, kind="stable")[features:]] = 0.0
-    keep = ratio[column] != 0
-    row, column = row[keep], column[keep]
+    buckets = [found[ratio[found] != 0] for found in buckets]
+    row = np.repeat(np.arange(len(texts)), [len(found) for found in buckets])
+    column = np.concatenate(buckets)
     scale = ratio[column]
 
     # Nesterov's method on the mean log loss; the step follows from the largest squared row norm.
-    norm = np.bincount(row, scale * scale, len(texts)).max() + 1.0
+    norm = np.bincount(row, scale * scale, minlength=len(texts)).max() + 1.0
     step = 4.0 / norm
     weights, bias = np.zeros(size), float(np.log(share / (1 - share)))
     look_w, look_b = weights, bias
     for t in range(steps):
-        logit = look_b + np.bincount(row, look_w[column] * scale, len(texts))
+        logit = look_b + np.bincount(row, look_w[column] * scale, minlength=len(texts))
         error = 1 / (1 + np.exp(-np.clip(logit, -500, 500))) - toxic
-        slope = np.bincount(column, error[row] * scale, size) / len(texts) + penalty / len(texts) * look_w
+        slope = np.bincount(column, error[row] * scale, minlength=size) / len(texts) + penalty / len(texts) * look_w
         new_w, new_b = look_w - step * slope, look_b - step * error.mean()
         push = t / (t + 3)
         look_w, look_b = new_w + push * (new_w - weights), new_b + push * (new_b - bias)
@@ -92,7 +91,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, smoothing: float = 1.0, feat
     return LinearModel((weights * ratio).astype(np.float32), bias)
 
 
-def fit_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, max_rows: int = 12_000) -> LinearModel:
+def fit_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, max_rows: int = 8000) -> LinearModel:
     """Fit on at most ``max_rows`` labelled texts, drawn by the hash of their identifier.
 
     The draw reads only the labels; its bound lets it be broadcast to the texts.
