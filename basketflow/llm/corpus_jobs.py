@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import packed_sequences, personal_data, simhash, stateful_dedup, toxicity
+from basketflow.llm import language_id, packed_sequences, personal_data, simhash, stateful_dedup, toxicity
 from basketflow.sources.tables import read_table
 
 
@@ -86,3 +86,15 @@ def pack_sequences(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 4,096 tokens."""
     return pack_sequences(documents(spark, tables_dir))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, by a network that never saw fold 1 of 3."""
+    docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
+    net = language_id.fit_sample(docs.where(fold("doc_id", 3) != 1))
+    found = docs.select(
+        "doc_id",
+        F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"),
+        language_id.language_column(net, "text").alias("found"),
+    )
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
