@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import language_id, packed_sequences, personal_data, simhash, stateful_dedup, toxicity
+from basketflow.llm import language_id, packed_sequences, personal_data, repeated_text, simhash, stateful_dedup, toxicity, unigram, winnowing
 from basketflow.sources.tables import read_table
 
 
@@ -98,3 +98,44 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         language_id.language_column(net, "text").alias("found"),
     )
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy whose second half comes from the next document."""
+    docs = documents(spark, tables_dir).select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next", F.lit(1), half))
+    marks = (
+        winnowing.with_next(docs)
+        .select("id", F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"), "next")
+        .select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *[winnowing.fingerprint(c).alias(f"{c}_prints") for c in ("text", "edited", "next")])
+    )
+    return marks.select(
+        F.col("id").alias("doc_id"), "n_chars", "edited_sha256",
+        winnowing.as_text(F.col("text_prints")).alias("fingerprint"),
+        winnowing.as_text(F.col("edited_prints")).alias("edited_fingerprint"),
+        winnowing.likeness(F.col("text_prints"), F.col("edited_prints")).alias("near_edited"),
+        winnowing.likeness(F.col("text_prints"), F.col("next_prints")).alias("near_next"),
+    )
+
+
+def piece_model(name: str) -> bytes:
+    """Content of a piece vocabulary in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of unigram tokens of each document."""
+    return unigram.token_counts(documents(spark, tables_dir), piece_model("piece_bpe_32k.model")).withColumnRenamed("id", "doc_id")
+
+
+def encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best unigram encodings of each document, and whether the best decodes to its text."""
+    return unigram.encodings(documents(spark, tables_dir), piece_model("piece_bpe_32k.model")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document once every 100-byte string that occurred earlier is removed."""
+    found = repeated_text.remove_repeats(documents(spark, tables_dir))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
