@@ -213,6 +213,9 @@ def train(codes: np.ndarray, tags: np.ndarray, hidden: int = 12, rounds: int = 9
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     rng = np.random.default_rng(seed)
     step = 0
+    if not len(codes):  # nothing to learn from: every character is outside
+        tagger.output[:] = 0
+        tagger.bias[0] = 10
     for _ in range(rounds if len(codes) else 0):
         order = rng.permutation(len(codes))
         for start in range(0, len(order), batch):
