@@ -36,8 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     serve = sub.add_parser("serve", help="start the seven streaming outputs on Kafka topics")
     serve.add_argument("--brokers", required=True)
     serve.add_argument("--root", required=True, help="shared folder for tables, lakes and checkpoints")
-    serve.add_argument("--max-per-trigger", type=int, default=15000)
-    serve.add_argument("--delivery-lateness", default="5 minutes")
+    serve.add_argument("--delivery-lateness", default="8 days", help="deliveries are dated up to 7 days ahead")
     args = parser.parse_args(argv)
 
     from basketflow.session import build_session
@@ -48,12 +47,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     from basketflow.sources.topics import topic_stream
-    from basketflow.streaming.service import run_service
+    from basketflow.streaming.service import output_sources, run_service
 
-    sources = {
-        topic: topic_stream(spark, args.brokers, topic, max_per_trigger=args.max_per_trigger)
-        for topic in ("carts", "orders", "deliveries")
-    }
+    sources = output_sources(lambda topic, cap: topic_stream(spark, args.brokers, topic, max_per_trigger=cap))
     outputs = run_service(sources, args.root, delivery_lateness=args.delivery_lateness)
     outputs.await_any(spark)
     return 0

@@ -1,24 +1,9 @@
-"""Join helpers that broadcast only sides whose size has been checked."""
+"""Join helpers for keys that may be null."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables (catalog, store list) are broadcast when they hold at most
-# this many rows; beyond it the join falls back to a shuffle join.
-SMALL_TABLE_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """``broadcast(df)`` when a count proves it has at most ``max_rows`` rows, else ``df``.
-
-    The count reads only the small lookup table; adaptive execution still
-    re-plans the join from runtime sizes either way.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def spread_key(key: str, row_columns: list[str]) -> tuple[F.Column, F.Column]:
     """(join key, flag) for a side whose ``key`` may be null.

@@ -134,7 +134,7 @@ def delivery_performance(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     return pairs.groupBy("window_start", "delivery_speed").agg(
         (
-            F.sum("span").cast("double") / F.sum("timed").cast("double") / F.lit(60_000_000.0)
+            F.try_divide(F.sum("span").cast("double"), F.sum("timed").cast("double")) / F.lit(60_000_000.0)
         ).alias("avg_delivery_minutes"),
         F.sum("rows").cast("bigint").alias("completed_deliveries"),
     )

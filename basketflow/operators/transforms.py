@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.hashing import keyed_bucket, keyed_hash, percent_threshold, weighted_label
-from basketflow.functions.joins import bounded_broadcast
 from basketflow.functions.text import to_json_text
 
 # Delivery speed shares in percent, in band order.
@@ -75,9 +74,7 @@ def price_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
         )
         .select("cart_id", "item_name", F.col("_first.quantity").alias("quantity"))
     )
-    prices = bounded_broadcast(
-        products.select(F.col("name").alias("item_name"), "category", F.col("price").alias("unit_price"))
-    )
+    prices = products.select(F.col("name").alias("item_name"), "category", F.col("price").alias("unit_price"))
     priced = first.join(prices, "item_name").withColumn(
         "_sub", F.round(F.col("unit_price").cast("decimal(24,6)") * F.col("quantity"), 2)
     )

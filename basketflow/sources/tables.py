@@ -7,8 +7,6 @@ the seven columns a broker consumer sees (``key``, ``value``, ``topic``,
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.schemas import MESSAGE
@@ -28,44 +26,34 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Hash a scan over the cluster's cores when it has fewer splits than cores.
+def read_messages(spark: SparkSession, tables_dir: str, topic: str, spread_over: int | None = None) -> DataFrame:
+    """The message table of one topic (``carts``, ``orders`` or ``deliveries``).
 
-    A large table already scans in many more splits than there are cores and
-    passes through untouched; a table stored as a few unsplittable files
-    would otherwise decode its JSON in a few tasks. Hashing on the message
-    position spreads rows evenly and, unlike round-robin, needs no sort to
-    stay deterministic when a task is retried.
+    A table kept as a few unsplittable files scans in as few tasks. With
+    ``spread_over`` its raw messages are first hashed over so many partitions by
+    their position in the topic.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) plan as is.
-        return df
-    if splits >= cores:
-        return df
-    present = [k for k in keys if k in df.columns]
-    return df.repartition(cores, *present) if present else df.repartition(cores)
-
-
-def read_messages(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    """The message table of one topic (``carts``, ``orders`` or ``deliveries``)."""
-    return spread(read_table(spark, tables_dir, MESSAGE_TABLES[topic]))
-
-
-def read_message_stream(
-    spark: SparkSession, tables_dir: str, topic: str, max_files_per_trigger: int = 1
-) -> DataFrame:
+    messages = read_table(spark, tables_dir, MESSAGE_TABLES[topic])
+    return messages.repartition(spread_over, "partition", "offset") if spread_over else messages
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file, asked of the file system that Spark reads it from."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile()
+
+
+def read_message_stream(spark: SparkSession, tables_dir: str, topic: str, bytes_per_trigger: int = 64 << 30) -> DataFrame:
     """Replay a topic's message table as a stream of files, oldest file first.
 
+    Each micro-batch takes up to ``bytes_per_trigger`` of files, one at least.
     The table may be one file or a folder of files; new files that land later
     are picked up by a running query.
     """
     path = table_path(tables_dir, MESSAGE_TABLES[topic])
-    reader = spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    reader = spark.readStream.schema(MESSAGE).option("maxBytesPerTrigger", bytes_per_trigger)
+    if _is_file(spark, path):
+        folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 

@@ -9,6 +9,7 @@ from its own checkpoint after a restart.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -31,6 +32,23 @@ DEFAULT_TRIGGERS = {
     "lake_deliveries": "5 minutes",
 }
 
+# Topic of each output and the most records it takes per trigger: at least twice what a
+# topic with 625 carts, 188 orders and 188 deliveries a second offers in that time.
+OUTPUT_TOPICS = {
+    "live_orders": ("orders", 15_000),
+    "revenue_minute_windows": ("orders", 15_000),
+    "revenue_category_windows": ("orders", 15_000),
+    "raw_deliveries": ("deliveries", 60_000),
+    "raw_carts": ("carts", 500_000),
+    "lake_orders": ("orders", 150_000),
+    "lake_deliveries": ("deliveries", 150_000),
+}
+
+
+def output_sources(open_topic: Callable[[str, int], DataFrame], caps: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """One stream per output, opened by ``open_topic(topic, cap)``; ``caps`` replaces single caps."""
+    return {name: open_topic(topic, (caps or {}).get(name, cap)) for name, (topic, cap) in OUTPUT_TOPICS.items()}
+
 
 @dataclass
 class ServiceOutputs:
@@ -82,7 +100,10 @@ def run_service(
     delivery_lateness: str = jobs.DEFAULT_LATENESS,
     targets: dict | None = None,
 ) -> ServiceOutputs:
-    """Start the seven outputs from raw topic streams ``sources`` (carts, orders, deliveries).
+    """Start the seven outputs from raw topic streams.
+
+    ``sources`` holds a stream per output (see ``output_sources``), each with a cap of
+    its own, or one per topic (carts, orders, deliveries) that its outputs share.
 
     With ``available_now`` every output processes what is available and stops;
     otherwise each runs on its own processing-time trigger until stopped.
@@ -104,13 +125,16 @@ def run_service(
     def to(name):
         return chosen.get(name, out.path(name))
 
+    def source(name):
+        return sources[name] if name in sources else sources[OUTPUT_TOPICS[name][0]]
+
     out.queries = [
-        jobs.live_orders(sources["orders"], to("live_orders"), ck("live_orders"), trig("live_orders")),
-        jobs.location_minutes(sources["orders"], to("revenue_minute_windows"), ck("revenue_minute_windows"), trig("revenue_minute_windows")),
-        jobs.category_minutes(sources["orders"], to("revenue_category_windows"), ck("revenue_category_windows"), trig("revenue_category_windows")),
-        jobs.raw_deliveries(sources["deliveries"], to("raw_deliveries"), ck("raw_deliveries"), trig("raw_deliveries"), delivery_lateness),
-        jobs.raw_carts(sources["carts"], to("raw_carts"), ck("raw_carts"), trig("raw_carts")),
-        jobs.archive_lake(sources["orders"], "orders", out.path("lake_orders"), ck("lake_orders"), trig("lake_orders")),
-        jobs.archive_lake(sources["deliveries"], "deliveries", out.path("lake_deliveries"), ck("lake_deliveries"), trig("lake_deliveries"), delivery_lateness),
+        jobs.live_orders(source("live_orders"), to("live_orders"), ck("live_orders"), trig("live_orders")),
+        jobs.location_minutes(source("revenue_minute_windows"), to("revenue_minute_windows"), ck("revenue_minute_windows"), trig("revenue_minute_windows")),
+        jobs.category_minutes(source("revenue_category_windows"), to("revenue_category_windows"), ck("revenue_category_windows"), trig("revenue_category_windows")),
+        jobs.raw_deliveries(source("raw_deliveries"), to("raw_deliveries"), ck("raw_deliveries"), trig("raw_deliveries"), delivery_lateness),
+        jobs.raw_carts(source("raw_carts"), to("raw_carts"), ck("raw_carts"), trig("raw_carts")),
+        jobs.archive_lake(source("lake_orders"), "orders", out.path("lake_orders"), ck("lake_orders"), trig("lake_orders")),
+        jobs.archive_lake(source("lake_deliveries"), "deliveries", out.path("lake_deliveries"), ck("lake_deliveries"), trig("lake_deliveries"), delivery_lateness),
     ]
     return out
