@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.session import checkpoint_root
+
 GRAM = 32
 CHUNK = 1 << 20
 BLOCK = 4096
@@ -128,8 +130,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Identifiers are whole numbers; ``length`` is at least 64.
     """
     spark = docs.sparkSession
+    checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
+    # A text that an earlier document repeats whole is covered whole; only its first copy is searched.
+    digests = texts.where(F.length("data") >= length).select("id", F.sha2("data", 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    copies = digests.join(firsts, "digest").where("id > first").select("id").distinct().checkpoint()
+    by_id = texts.repartition(parts, "id")
+    single = by_id.join(copies, "id", "left_anti")
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -139,9 +148,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 anchor, start, size = (np.concatenate(x) for x in zip(*found))
                 yield pd.DataFrame({"anchor": anchor, "id": np.repeat(some["id"].to_numpy(), [len(f[0]) for f in found]), "start": start, "size": size.astype(np.int32)})
 
-    filed = texts.mapInPandas(file, "anchor long, id long, start long, size int").repartition(parts, "anchor")
+    filed = single.mapInPandas(file, "anchor long, id long, start long, size int").repartition(parts, "anchor")
     again = filed.groupBy("anchor").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    by_id = texts.repartition(parts, "id")
     blocks = F.ceil(F.col("members") / F.lit(BLOCK)).cast("long")
     met = (
         filed.join(again, "anchor")
@@ -161,7 +169,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, data, found in zip(batch["id"], batch["data"], batch["runs"]):
+            for doc, data, copy, found in zip(batch["id"], batch["data"], batch["copy"], batch["runs"]):
+                if copy:
+                    rows.append((doc, len(data), len(data), 1, b""))
+                    continue
                 kept, at, removed, spans = [], 0, 0, 0
                 for low, high in sorted((r["low"], r["high"]) for r in found) if found is not None else ():
                     if low > at or not spans:
@@ -173,5 +184,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 rows.append((doc, len(data), removed, spans, b"".join([*kept, data[at:]])))
             yield pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return by_id.join(runs, "id", "left").mapInPandas(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    marked = by_id.join(copies.withColumn("copy", F.lit(True)), "id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
+    return marked.join(runs, "id", "left").mapInPandas(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
