@@ -104,18 +104,21 @@ def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy whose second half comes from the next document."""
     docs = documents(spark, tables_dir).select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next", F.lit(1), half))
+    head = F.substring("text", F.lit(1), F.length("text") - half)
     marks = (
         winnowing.with_next(docs)
-        .select("id", F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"), "next")
-        .select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *[winnowing.fingerprint(c).alias(f"{c}_prints") for c in ("text", "edited", "next")])
+        .select("*", F.concat(head, F.substring("next", F.lit(1), half)).alias("edited"), F.octet_length(head).alias("cut"))
+        .select(
+            "id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "prints", "next_prints",
+            winnowing.joined_fingerprint("edited", "cut", "prints", "next_prints").alias("edited_prints"),
+        )
     )
     return marks.select(
         F.col("id").alias("doc_id"), "n_chars", "edited_sha256",
-        winnowing.as_text(F.col("text_prints")).alias("fingerprint"),
+        winnowing.as_text(F.col("prints")).alias("fingerprint"),
         winnowing.as_text(F.col("edited_prints")).alias("edited_fingerprint"),
-        winnowing.likeness(F.col("text_prints"), F.col("edited_prints")).alias("near_edited"),
-        winnowing.likeness(F.col("text_prints"), F.col("next_prints")).alias("near_next"),
+        winnowing.likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
+        winnowing.likeness(F.col("prints"), F.col("next_prints")).alias("near_next"),
     )
 
 

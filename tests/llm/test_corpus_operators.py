@@ -133,6 +133,15 @@ def test_next_document_wraps_round(spark):
     assert {r.id: r.next for r in winnowing.with_next(docs).collect()} == {i: f"t{ids[k - 1]}" for k, i in enumerate(ids)}
 
 
+def test_joined_texts_reuse_the_prints_of_both(spark):
+    rng = random.Random(11)
+    rows = [(a, b, rng.randint(0, len(a)), rng.randint(0, len(b))) for a, b in ((prose(i, 200) + "a" * (i % 90), "a" * (i % 70) + prose(i + 500, 150)) for i in range(150))]
+    rows += [(a, b, i, j) for a, b, i, j in rows[:1] for i in range(150, 170) for j in range(150, 170)]
+    texts = spark.createDataFrame([(a, b, a[:i] + b[:j], i) for a, b, i, j in rows], "a string, b string, joined string, cut int")
+    prints = texts.select("*", winnowing.fingerprint("a").alias("pa"), winnowing.fingerprint("b").alias("pb"), winnowing.fingerprint("joined").alias("plain"))
+    assert prints.where(winnowing.joined_fingerprint("joined", "cut", "pa", "pb") != F.col("plain")).count() == 0
+
+
 def test_base_spans_match_the_plain_patterns():
     email, address = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
     rng = random.Random(6)
