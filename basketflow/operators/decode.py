@@ -4,11 +4,11 @@ Decoding never fails: the value is read as UTF-8 JSON against a declared schema
 (``from_json`` in permissive mode). A missing field or JSON null is null, an
 unknown field is ignored, a field of the wrong type is null while its siblings
 survive, and a value that is not a JSON object -- truncated text, an empty or
-null value, invalid UTF-8, an array -- gives a row whose event fields are all
+null value, invalid UTF-8, an array, an object with more text behind it -- gives a row whose event fields are all
 null. Times are zone-less ISO text read as UTC.
 
 Permissive parsing keeps the fields read before a syntax error, so a parse
-that flags a corrupt record is only accepted when ``json_object_keys`` confirms
+that flags a corrupt record is only accepted when ``is_object`` confirms
 the text is one well-formed object (the flag is also raised for mere type
 mismatches). The check runs only on flagged rows.
 """
@@ -20,7 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
-JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+
+
+def one_value(text: Column) -> Column:
+    """True when the text is a single JSON value with nothing after it; null or false otherwise."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+
+
+def is_object(text: Column) -> Column:
+    """True when the text starts with a well-formed JSON object, in double quotes."""
+    broken = F.from_json(text, T.StructType([T.StructField(CORRUPT, T.StringType())]), JSON_OPTIONS)[CORRUPT]
+    return F.json_object_keys(text).isNotNull() & broken.isNull()
 
 
 def _with_corrupt(schema: T.StructType) -> T.StructType:
@@ -36,9 +47,9 @@ def parse_event(value: Column | str, schema: T.StructType) -> Column:
     empty = F.lit(None).cast(schema)
     clean_parse = parsed.isNotNull() & parsed[CORRUPT].isNull()
     return (
-        F.when(~F.is_valid_utf8(text) | text.isNull(), empty)
+        F.when(~F.is_valid_utf8(text) | ~F.coalesce(one_value(text), F.lit(False)), empty)
         .when(clean_parse, fields)
-        .when(parsed.isNotNull() & F.json_object_keys(text).isNotNull(), fields)
+        .when(parsed.isNotNull() & is_object(text), fields)
         .otherwise(empty)
     )
 

@@ -12,7 +12,7 @@ from basketflow.operators.metrics import line_items
 from basketflow.operators.metrics import revenue_by_location as minute_revenue
 from basketflow.operators.transforms import DEFAULT_DELAY_MINUTES, DELAY_MINUTES
 from basketflow.plans.common import cleaned
-from basketflow.plans.core import clean_carts, clean_deliveries, clean_orders, dedup_orders_by_id
+from basketflow.plans.core import clean_carts, clean_deliveries, clean_orders, first_orders
 from basketflow.session import work_dir
 from basketflow.sources.lake import write_table
 from basketflow.sources.tables import read_messages, read_stores
@@ -62,22 +62,22 @@ def delivery_sla_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: carts, orders, revenue, first and last order."""
-    return journeys.user_order_summary(clean_carts(spark, tables_dir), dedup_orders_by_id(spark, tables_dir))
+    return journeys.user_order_summary(clean_carts(spark, tables_dir), first_orders(spark, tables_dir, ["user_id", "order_id", "order_timestamp", "cart_total"]))
 
 
 def repeat_buyer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store and day, the share of buyers who ordered on an earlier day."""
-    return journeys.repeat_buyer_share(dedup_orders_by_id(spark, tables_dir))
+    return journeys.repeat_buyer_share(first_orders(spark, tables_dir, ["user_id", "order_timestamp", "location"]))
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers by first-order day and how many order again on each later day."""
-    return journeys.cohort_retention(dedup_orders_by_id(spark, tables_dir))
+    return journeys.cohort_retention(first_orders(spark, tables_dir, ["user_id", "order_timestamp", "location"]))
 
 
 def speed_mix_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of orders by delivery speed at each store."""
-    return journeys.speed_mix_by_location(dedup_orders_by_id(spark, tables_dir))
+    return journeys.speed_mix_by_location(first_orders(spark, tables_dir, ["location", "delivery_speed"]))
 
 
 def abandoned_cart_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,12 +93,12 @@ def basket_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def discount_code_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per discount code and app version: carts, conversion and revenue."""
-    return journeys.discount_code_usage(clean_carts(spark, tables_dir), dedup_orders_by_id(spark, tables_dir))
+    return journeys.discount_code_usage(clean_carts(spark, tables_dir), first_orders(spark, tables_dir, ["cart_id", "cart_total"]))
 
 
 def hourly_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean carts and orders per weekday and hour, per store."""
-    return journeys.hourly_activity_profile(clean_carts(spark, tables_dir), dedup_orders_by_id(spark, tables_dir))
+    return journeys.hourly_activity_profile(clean_carts(spark, tables_dir), first_orders(spark, tables_dir, ["location", "order_timestamp"]))
 
 
 def user_cart_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,12 +145,12 @@ def revenue_spike_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item pairs bought together, with support, confidence and lift."""
-    return baskets.item_pair_affinity(baskets.order_baskets(dedup_orders_by_id(spark, tables_dir)))
+    return baskets.item_pair_affinity(baskets.order_baskets(first_orders(spark, tables_dir, ["items"])))
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item sets bought together in at least 1% of orders."""
-    return baskets.frequent_itemsets(baskets.order_baskets(dedup_orders_by_id(spark, tables_dir)))
+    return baskets.frequent_itemsets(baskets.order_baskets(first_orders(spark, tables_dir, ["items"])))
 
 
 def distinct_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +186,7 @@ def item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five recommended items per customer from purchase history."""
     from basketflow.operators import models
 
-    orders = dedup_orders_by_id(spark, tables_dir)
+    orders = first_orders(spark, tables_dir, ["order_id", "order_timestamp", "user_id", "location", "items"])
     return models.item_recommendations(line_items(orders, keep=("user_id",)))
 
 
@@ -194,11 +194,11 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers clustered by spend, frequency, recency and basket mix."""
     from basketflow.operators import models
 
-    return models.customer_segments(_journeys(spark, tables_dir), dedup_orders_by_id(spark, tables_dir))
+    return models.customer_segments(_journeys(spark, tables_dir), first_orders(spark, tables_dir, ["user_id", "order_timestamp", "cart_total", "items"]))
 
 
 def store_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast hourly orders per store for the next day."""
     from basketflow.operators import models
 
-    return models.store_demand_forecast(dedup_orders_by_id(spark, tables_dir))
+    return models.store_demand_forecast(first_orders(spark, tables_dir, ["location", "order_timestamp"]))

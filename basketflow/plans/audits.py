@@ -12,9 +12,10 @@ from basketflow.operators import audit
 from basketflow.operators.clean import valid_totals
 from basketflow.operators.decode import decode_messages
 from basketflow.operators.metrics import line_items
-from basketflow.plans.common import decoded
+from basketflow.plans.common import decoded, kept_table
 from basketflow.plans.core import clean_carts, clean_orders
 from basketflow.plans.records import flatten_catalog
+from basketflow.session import work_dir
 from basketflow.sources.tables import MESSAGE_TABLES, read_messages, read_stores
 
 TIME_COLUMNS = {"carts": "timestamp", "orders": "order_timestamp", "deliveries": "delivery_timestamp"}
@@ -67,9 +68,14 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.late_arrival_profile(reduce(DataFrame.unionByName, frames))
 
 
-def unreadable_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message whose value is not a readable JSON object."""
-    return audit.unreadable_messages(all_messages(spark, tables_dir))
+def unreadable_messages(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Every message whose value is not a readable JSON object, without the value.
+
+    Whole copies of these messages are kept in a quarantine table at ``path``
+    (default: a new folder under the checkpoint root).
+    """
+    unread = all_messages(spark, tables_dir).where(~audit.readable_object("value"))
+    return audit.message_sizes(kept_table(unread, path or work_dir(spark, "unreadable_messages")))
 
 
 def store_name_check(spark: SparkSession, tables_dir: str) -> DataFrame:

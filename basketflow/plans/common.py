@@ -40,3 +40,9 @@ def cleaned(spark: SparkSession, tables_dir: str, topic: str, fields: list[str]
         validate=validate,
         fields=fields,
     )
+
+
+def kept_table(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written as a new Parquet table at ``path``, which must not exist yet, and read back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

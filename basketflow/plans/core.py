@@ -13,7 +13,8 @@ from basketflow.functions.text import lenient_utf8
 from basketflow.operators import lifecycle, metrics, reports
 from basketflow.operators.clean import earliest_orders, rejection_reason, valid_totals
 from basketflow.operators.decode import decode_messages
-from basketflow.plans.common import cleaned, decoded
+from basketflow.plans.common import cleaned, decoded, kept_table
+from basketflow.session import work_dir
 from basketflow.sources.tables import read_messages
 
 
@@ -49,19 +50,30 @@ def clean_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_orders_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One order per order_id, the earliest, so a resent cart counts once."""
-    return earliest_orders(decoded(spark, tables_dir, "orders"), schemas.ORDER_COLUMNS)
+    return first_orders(spark, tables_dir, schemas.ORDER_COLUMNS)
 
 
-def rejected_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order messages that fail decoding or validation, with the first reason and raw text."""
+def first_orders(spark: SparkSession, tables_dir: str, fields: list[str]) -> DataFrame:
+    """The earliest order of each order_id, decoded and shuffled with ``fields`` alone."""
+    needed = list(dict.fromkeys([*fields, "order_id", "order_timestamp", "cart_total"]))
+    return earliest_orders(decoded(spark, tables_dir, "orders", needed), fields)
+
+
+def rejected_order_messages(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Order messages that fail decoding or validation, with the first reason and raw text.
+
+    They are written to a quarantine table at ``path`` (default: a new folder
+    under the checkpoint root) and read back from it.
+    """
     raw = read_messages(spark, tables_dir, "orders")
     events = decode_messages(raw, schemas.ORDER, keep=("partition", "offset", "value"))
     reason = rejection_reason(schemas.ORDER_COLUMNS, "order_id", "order_timestamp")
-    return (
+    rejected = (
         events.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select("partition", "offset", "reason", lenient_utf8("value").alias("raw"))
     )
+    return kept_table(rejected, path or work_dir(spark, "rejected_orders"))
 
 
 def order_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +175,6 @@ def order_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     changelog; the fold takes the earliest stage of each kind, so replayed or
     reordered events change nothing.
     """
-    from basketflow.session import work_dir
     from basketflow.streaming.sinks import read_append_table, write_batch
 
     path = work_dir(spark, "order_status")

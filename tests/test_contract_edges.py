@@ -5,6 +5,7 @@ import datetime as dt
 from basketflow.operators.audit import json_field_census, store_name_check
 from basketflow.operators.lifecycle import delivery_performance
 from basketflow.operators.revenue import store_daily_rank
+from basketflow.plans import analytics, audits, core
 from basketflow.streaming.service import DEFAULT_TRIGGERS, OUTPUT_TOPICS, output_sources
 
 NOON = dt.datetime(2026, 3, 2, 12)
@@ -44,3 +45,20 @@ def test_every_output_keeps_up_with_its_topic():
         seconds = int(number) * (60 if unit.startswith("minute") else 1)
         topic, cap = OUTPUT_TOPICS[name]
         assert cap >= 2 * offered[topic] * seconds
+
+
+def test_quarantined_and_accepted_orders_sum_to_the_input(spark, odd, scratch):
+    core.rejected_order_messages(spark, odd, f"{scratch}/rejected")
+    accepted = core.decode_orders(spark, odd).where("order_id IS NOT NULL AND order_timestamp IS NOT NULL AND cart_total >= 0")
+    assert accepted.count() + spark.read.parquet(f"{scratch}/rejected").count() == core.decode_orders(spark, odd).count()
+
+
+def test_unreadable_messages_are_kept_whole(spark, odd, scratch):
+    listed = audits.unreadable_messages(spark, odd, f"{scratch}/unread")
+    kept = spark.read.parquet(f"{scratch}/unread")
+    assert kept.count() == listed.count() > 0 and "value" in kept.columns
+
+
+def test_buyer_share_shuffles_no_baskets(spark, small):
+    plan = analytics.repeat_buyer_share(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "item_name" not in plan and "items" not in plan

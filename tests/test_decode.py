@@ -22,6 +22,11 @@ MESSAGES = [
     (7, b'{"cart_id": "c\xff5"}'),
     (8, None),
     (9, b"ERROR 2026-03-02 connection reset by peer"),
+    (10, b'{"cart_id": "a"} trailing'),
+    (11, b'{"cart_id": "a"} {"cart_id": "b"}'),
+    (12, b'{"cart_id": "a"}, {"cart_id": "b"}'),
+    (13, b"{'cart_id': 'a'}"),
+    (14, b"""{"cart_id": "a", 'user_id': 'b'}"""),
 ]
 
 
@@ -50,7 +55,7 @@ def test_field_rules(spark):
 
 def test_unreadable_messages_are_all_null(spark):
     got = {r["partition"]: r for r in decode_messages(_frame(spark), schemas.CART).collect()}
-    for p in (3, 4, 5, 6, 7, 8, 9):
+    for p in range(3, len(MESSAGES)):
         assert all(got[p][c] is None for c in schemas.CART_COLUMNS), p
 
 
