@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from basketflow import schemas
 from basketflow.functions.time import utc_date
+from basketflow.operators.lifecycle import abandoned_within
+from basketflow.plans.common import cleaned
 from basketflow.session import work_dir
 from basketflow.sources.lake import lake_merged_scan
 from basketflow.sources.tables import read_message_stream
@@ -97,12 +99,29 @@ def closed_minute_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def abandoned_carts_stream(spark: SparkSession, tables_dir: str, horizon: str = "30 minutes") -> DataFrame:
-    """Carts with no order within the horizon, reported once the horizon has passed."""
+    """Carts with no order within the horizon, reported once the horizon has passed.
+
+    The stream reports carts up to the watermark of whichever topic ends first.
+    Carts whose horizon ends after that, yet before the orders' own watermark,
+    are few and come from a batch pass over that slice of time.
+    """
     table, ckpt = _paths(spark, "abandoned_carts")
     carts = read_message_stream(spark, tables_dir, "carts")
     orders = read_message_stream(spark, tables_dir, "orders")
     _drain(jobs.abandoned_carts(carts, orders, table, ckpt, horizon=horizon))
-    return read_append_table(spark, table)
+    columns = ["cart_id", "user_id", "cart_time", "location"]
+    reported = read_append_table(spark, table).select(*columns)
+
+    carts = cleaned(spark, tables_dir, "carts", ["user_id", "location"])
+    orders = cleaned(spark, tables_dir, "orders", ["cart_id"])
+    lateness = F.expr(f"INTERVAL {jobs.DEFAULT_LATENESS}")
+    carts_end = carts.select(F.max("timestamp") - lateness).scalar()
+    orders_end = orders.select(F.max("order_timestamp") - lateness).scalar()
+    since = F.least(carts_end, orders_end) - F.expr(f"INTERVAL {horizon}")
+    rest = abandoned_within(carts.where(F.col("timestamp") >= since), orders.where(F.col("order_timestamp") >= since), horizon, orders_end)
+    seen = reported.select(F.col("cart_id").alias("_id"), F.col("cart_time").alias("_time"))
+    unseen = rest.join(seen, F.col("cart_id").eqNullSafe(F.col("_id")) & (F.col("cart_time") == F.col("_time")), "left_anti")
+    return reported.unionByName(unseen)
 
 
 def order_delivery_stream_join(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -171,7 +171,8 @@ def abandoned_carts(
     """Carts with no order within ``horizon`` after the cart, reported once the horizon has passed.
 
     A watermarked, time-bounded left outer join: both sides keep state only
-    for the horizon plus the lateness allowance.
+    for the horizon plus the lateness allowance. The stream that is behind sets
+    the watermark, so neither loses rows while the other runs ahead.
     """
     carts = clean_stream(raw_carts_stream, "carts", lateness).select(
         "cart_id", "user_id", F.col("timestamp").alias("cart_time"), "location"
@@ -187,17 +188,7 @@ def abandoned_carts(
     rows = carts.join(orders, cond, "left_outer").where(F.col("_ocart").isNull()).select(
         "cart_id", "user_id", "cart_time", "location"
     )
-    # A cart can be closed once the orders stream has passed its horizon; the
-    # query-wide watermark follows the later of the two streams, as the
-    # orders stream trails the carts it converts by seconds only.
-    conf = raw_carts_stream.sparkSession.conf
-    key = "spark.sql.streaming.multipleWatermarkPolicy"
-    before = conf.get(key, "min")
-    conf.set(key, "max")
-    try:
-        return _start(rows, "abandoned_carts", checkpoint, trigger, "append", _sink(table))
-    finally:
-        conf.set(key, before)
+    return _start(rows, "abandoned_carts", checkpoint, trigger, "append", _sink(table))
 
 
 def order_delivery_pairs(

@@ -127,6 +127,25 @@ def test_abandoned_stream_against_rule(spark, small):
     assert got_set <= allowed
 
 
+def test_orders_behind_the_carts_still_claim_them(spark, scratch):
+    """Made-up carts arrive an hour of event time ahead of the orders."""
+    carts, orders, table, ckpt = (os.path.join(scratch, x) for x in ("carts", "orders", "table", "ckpt"))
+    cart = [{"cart_id": c, "timestamp": DAY + t, "cart_total": 1} for c, t in [("c1", "10:00:00"), ("c2", "10:00:05"), ("c3", "11:30:00")]]
+    claim = [_order(o, t, "N", 1) | {"cart_id": c} for o, c, t in [("o0", "c0", "09:50:00"), ("o1", "c1", "10:00:02"), ("o3", "c3", "11:30:02")]]
+    _write_step(spark, carts, 0, cart)
+    _write_step(spark, orders, 0, claim[:1])
+    sources = [spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1).parquet(f) for f in (carts, orders)]
+    query = jobs.abandoned_carts(*sources, table, ckpt, jobs.Trigger("200 milliseconds"))
+    try:
+        query.processAllAvailable()
+        for step in (1, 2):
+            _write_step(spark, orders, step, claim[step : step + 1])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [r["cart_id"] for r in read_append_table(spark, table).collect()] == ["c2"]
+
+
 def test_serving_tables_and_views(spark, small, scratch):
     from pyspark.sql import functions as F
 
