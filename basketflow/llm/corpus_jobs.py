@@ -79,13 +79,15 @@ def tokenizer_file(name: str) -> str:
 
 
 def pack_sequences(docs: DataFrame) -> DataFrame:
+    """The token ids of every piece of ``docs``, with its sequence and its offset there."""
     pieces = packed_sequences.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
     return packed_sequences.place_pieces(pieces).withColumnRenamed("id", "doc_id")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 4,096 tokens."""
-    return pack_sequences(documents(spark, tables_dir))
+    """Place and digest of all documents' pieces, packed into sequences of at most 4,096 tokens."""
+    packed = pack_sequences(documents(spark, tables_dir))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:

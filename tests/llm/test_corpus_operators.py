@@ -9,13 +9,14 @@ import itertools
 import os
 import random
 import re
+import tempfile
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketflow.llm import language_id, packed_sequences, packing, personal_data, repeated_text, simhash, stateful_dedup, toxicity, unigram, winnowing
+from basketflow.llm import corpus_jobs, language_id, packed_sequences, packing, personal_data, repeated_text, simhash, stateful_dedup, toxicity, unigram, winnowing
 from basketflow.llm.token_ids import WordIds
 
 SCHEMA = "doc_id long, text string, id string, row int, digest string, simhash double"
@@ -200,10 +201,23 @@ def test_packed_sequences_hold_every_piece_without_gaps(odd, empty):
         assert [o for o, _ in sorted(rows)] == [0, *ends[:-1]] and ends[-1] <= 4096
     words = WordIds(spec)
     assert sum(p.length for p in pieces) == sum(len(words.encode(t)) // 4 + 1 for _, t in TEXTS)
-    assert [p.ids_crc32 for p in pieces if p.id == 1] == [zlib.crc32(b"\1\0\0\0")]
+    joined = {}
+    for p in sorted(pieces, key=lambda p: (p.id, p.piece)):
+        assert len(p.ids) == 4 * p.length
+        joined[p.id] = joined.get(p.id, b"") + p.ids
+    end = b"\1\0\0\0"
+    assert joined == {i: (words.encode(t) + end) * (2 if i == 12 else 1) for i, t in TEXTS}  # document 12 occurs twice
     assert packed_sequences.place_pieces(packed_sequences.token_pieces(empty, spec)).count() == 0
 
 
+def test_packing_job_digests_the_ids_it_packs(spark, odd):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    odd.write.parquet(f"{folder}/documents.parquet")
+    words = WordIds(tokenizer("word_bpe_49k.json", "r"))
+    digests = {r.doc_id: r.ids_crc32 for r in corpus_jobs.packed_documents(spark, folder).where("start = 0 AND length < 4096").collect()}
+    assert digests == {i: zlib.crc32(words.encode(t) + b"\1\0\0\0") for i, t in TEXTS if i != 9}  # document 9 is longer than a sequence
+
+
 def test_word_ids_equal_the_tokenizers():
     from tokenizers import Tokenizer
 
