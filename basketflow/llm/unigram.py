@@ -14,19 +14,20 @@ from __future__ import annotations
 
 import heapq
 import re
-import zlib
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 PARTS = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*|[^{SPACE}\n]+")
 UNKNOWN_PENALTY = 10.0
+BATCH_BYTES = 1 << 24
 
 Segmentation = tuple[float, tuple[int, ...]]
 
@@ -186,24 +187,53 @@ def token_counts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     return source.mapInPandas(count, f"id {source.schema['id'].dataType.simpleString()}, n_tokens long")
 
 
+def _as_arrow(rows: list[list[tuple[float, bytes]]]) -> pa.Array:
+    """Encodings of each row as a list of (score, n_tokens, ids)."""
+    flat = [option for row in rows for option in row]
+    sizes = np.array([len(ids) // 4 for _, ids in flat], np.int64)
+    ids = pa.ListArray.from_arrays(
+        pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()),
+        pa.array(np.frombuffer(b"".join([ids for _, ids in flat]), "<i4")),
+    )
+    options = pa.StructArray.from_arrays([pa.array([score for score, _ in flat], pa.float64()), pa.array(sizes), ids], ["score", "n_tokens", "ids"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), options)
+
+
 def encodings(docs: DataFrame, model: bytes, n: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ``n`` best encodings of every whole text, and whether the best decodes to the text again.
 
-    ``encodings`` holds score, number of ids and their CRC-32, best first. A null or
-    empty text has one encoding without ids.
+    ``encodings`` holds score, number of ids and the ids themselves, best first. A null
+    or empty text has one encoding without ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(shared.value)
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["id"], batch["text"]):
+            start, size, same, rows = 0, 0, [], []
+            for at, value in enumerate(batch.column("text"), 1):
+                text = value.as_py()
                 found = vocabulary.n_best(text, n)
-                options = [{"score": score, "n_tokens": len(ids) // 4, "ids_crc32": zlib.crc32(ids)} for score, ids in found]
-                rows.append((doc, vocabulary.decode(found[0][1]) == (text or ""), options))
-            yield pd.DataFrame(rows, columns=["id", "round_trip", "encodings"])
+                same.append(vocabulary.decode(found[0][1]) == (text or ""))
+                rows.append(found)
+                size += sum(len(ids) for _, ids in found)
+                if size > BATCH_BYTES or at == batch.num_rows:
+                    ids = batch.column("id").slice(start, at - start)
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(same), _as_arrow(rows)], ["id", "round_trip", "encodings"])
+                    start, size, same, rows = at, 0, [], []
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInPandas(encode, f"id {kind}, round_trip boolean, encodings array<struct<score:double,n_tokens:long,ids_crc32:long>>")
+    return source.mapInArrow(encode, f"id {kind}, round_trip boolean, encodings array<struct<score:double,n_tokens:long,ids:array<int>>>")
+
+
+def decode_column(model: bytes, ids: Column | str) -> Column:
+    """A column with the text of each array of ids; null for a null array."""
+
+    @F.pandas_udf("string")
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        vocabulary = Vocabulary(model)
+        for batch in batches:
+            yield pd.Series([None if row is None else vocabulary.decode(np.asarray(row, "<u4").tobytes()) for row in batch], dtype=object)
+
+    return decode(ids)

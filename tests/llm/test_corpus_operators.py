@@ -250,6 +250,20 @@ def test_unigram_counts_and_n_best(odd, empty):
     assert all(r.round_trip for r in unigram.encodings(odd, model).collect()) and unigram.encodings(empty, model).count() == 0
 
 
+def test_encodings_hold_ids_that_decode_to_the_text(spark, odd, empty, monkeypatch):
+    monkeypatch.setattr(unigram, "BATCH_BYTES", 100)
+    model = tokenizer("piece_bpe_32k.model", "rb")
+    vocabulary = unigram.Vocabulary(model)
+    found = unigram.encodings(odd, model)
+    got = sorted((r.id, [(e.score, e.n_tokens, e.ids) for e in r.encodings]) for r in found.collect())
+    assert got == [(i, [(score, len(ids) // 4, np.frombuffer(ids, "<u4").tolist()) for score, ids in vocabulary.n_best(t)]) for i, t in TEXTS]
+    each = found.select("id", F.explode("encodings.ids").alias("ids"))
+    texts = each.select("id", unigram.decode_column(model, "ids").alias("text")).collect()
+    assert len(texts) > 2 * len(TEXTS) and all(r.text == (dict(TEXTS)[r.id] or "") for r in texts)
+    nothing = spark.createDataFrame([(None,)], "ids array<int>")
+    assert nothing.select(unigram.decode_column(model, "ids").alias("text")).first().text is None
+
+
 def test_toxicity_on_held_out_texts(spark, odd, empty):
     """The insults are made up for the test."""
     rng = random.Random(9)
