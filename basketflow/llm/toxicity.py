@@ -60,17 +60,17 @@ def fit(texts: list[str | None], toxic: np.ndarray, smoothing: float = 1.0, feat
     share = toxic.mean() if len(toxic) else 0.0
     if share in (0.0, 1.0):
         return LinearModel(np.zeros(size, np.float32), 500.0 if share else -500.0)
-    buckets = [gram_buckets(t).astype(np.int32) for t in texts]
     in_toxic, in_clean = np.zeros(size), np.zeros(size)
-    for found, label in zip(buckets, toxic):
-        (in_toxic if label else in_clean)[found] += 1
+    for text, label in zip(texts, toxic):
+        (in_toxic if label else in_clean)[gram_buckets(text)] += 1
     p, q = in_toxic + smoothing, in_clean + smoothing
     ratio = np.log((p / p.sum()) / (q / q.sum()))
     # A ratio counts by how many standard errors it lies from that of an n-gram that tells nothing.
     centred = np.log((p / (toxic.sum() + 2)) / (q / (len(toxic) - toxic.sum() + 2)))
     surety = np.abs(centred) / np.sqrt(1 / p + 1 / q)
     ratio[np.argsort(-surety, kind="stable")[features:]] = 0.0
-    buckets = [found[ratio[found] != 0] for found in buckets]
+    # Texts are hashed a second time, so that only the buckets of chosen features are ever held.
+    buckets = [found[ratio[found] != 0] for found in map(gram_buckets, texts)]
     row = np.repeat(np.arange(len(texts)), [len(found) for found in buckets])
     column = np.concatenate(buckets)
     scale = ratio[column]
@@ -91,7 +91,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, smoothing: float = 1.0, feat
     return LinearModel((weights * ratio).astype(np.float32), bias)
 
 
-def fit_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, max_rows: int = 8000) -> LinearModel:
+def fit_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, max_rows: int = 12_000) -> LinearModel:
     """Fit on at most ``max_rows`` labelled texts, drawn by the hash of their identifier.
 
     The draw reads only the labels; its bound lets it be broadcast to the texts.

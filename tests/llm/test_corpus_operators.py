@@ -278,6 +278,12 @@ def test_toxicity_on_held_out_texts(spark, odd, empty):
     assert toxicity.fit_sample(empty, labels, "doc_id", "text", "toxic").score("any") < 1e-9
 
 
+def test_toxicity_learns_from_twelve_thousand_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: len(texts))
+    docs = spark.range(12_500).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), (F.col("id") % 2).alias("toxic"))
+    assert toxicity.fit_sample(docs, docs, "doc_id", "text", "toxic") == 12_000
+
+
 def test_language_on_held_out_texts(odd, empty):
     rng = random.Random(10)
     kinds = {"aa": "ka lo mi ret sun".split(), "bb": "xö yü zä qué wán".split()}
