@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import language_id, packed_sequences, personal_data, repeated_text, simhash, stateful_dedup, toxicity, unigram, winnowing
+from basketflow.llm import centroid_clusters, language_id, packed_sequences, personal_data, repeated_text, simhash, source_divergence, stateful_dedup, toxicity, unigram, web_archive, winnowing
+from basketflow.session import work_dir
 from basketflow.sources.tables import read_table
 
 
@@ -144,3 +146,36 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of each document once every 100-byte string that occurred earlier is removed."""
     found = repeated_text.remove_repeats(documents(spark, tables_dir))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return source_divergence.source_divergence(documents(spark, tables_dir))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, how far it lies from the centroid, and how tight the clusters are."""
+    found = centroid_clusters.cluster_vectors(
+        read_table(spark, tables_dir, "embeddings"), lambda i: F.sha2(F.concat(F.lit("3:"), i.cast("string")).cast("binary"), 256)
+    )
+    spread = {r.cluster: int(r.inertia) for r in found.members.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    clusters = spark.createDataFrame(
+        [(j, spread.get(j, 0), sum(spread.values()), d) for j, d in enumerate(digests)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return found.members.withColumnRenamed("id", "vec_id").join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to a web archive and read back: payload size and digest, and which page holds the payload."""
+    pages = read_table(spark, tables_dir, "pages")
+    archive = work_dir(spark, "web-archive")
+    web_archive.write_archive(pages, archive)
+    kind = pages.schema["page_id"].dataType
+    return web_archive.captures(spark, archive).select(
+        web_archive.row_id(F.col("record_id")).cast(kind).alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), web_archive.row_id(F.col("refers_to")).cast(kind).alias("refers_to"),
+    )
