@@ -178,4 +178,5 @@ def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web_archive.captures(spark, archive).select(
         web_archive.row_id(F.col("record_id")).cast(kind).alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
         F.col("type").alias("record_type"), web_archive.row_id(F.col("refers_to")).cast(kind).alias("refers_to"),
+        F.col("request.record_id").alias("request_id"), F.col("metadata.record_id").alias("metadata_id"),
     )
