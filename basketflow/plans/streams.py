@@ -16,15 +16,12 @@ from basketflow.functions.time import utc_date
 from basketflow.operators.lifecycle import abandoned_within
 from basketflow.plans.common import cleaned
 from basketflow.session import work_dir
-from basketflow.sources.lake import lake_merged_scan
+from basketflow.sources.lake import lake_merged_scan, partition_values
 from basketflow.sources.tables import read_message_stream
 from basketflow.streaming import jobs
-from basketflow.streaming.service import run_service
+from basketflow.streaming.service import read_serving_table, run_service, table_writer
 from basketflow.streaming.sinks import read_append_table, read_keyed_table
 
-REVENUE_KEYS = ["window_start", "location"]
-CATEGORY_KEYS = ["window_start", "category"]
-
 
 def _paths(spark, name):
     root = work_dir(spark, name)
@@ -38,36 +35,36 @@ def _drain(query) -> None:
 def ingest_live_orders(spark: SparkSession, tables_dir: str, lateness: str = "5 minutes") -> DataFrame:
     """Order messages streamed through validation, watermark and dedup into live_orders."""
     table, ckpt = _paths(spark, "live_orders")
-    _drain(jobs.live_orders(read_message_stream(spark, tables_dir, "orders"), table, ckpt, lateness=lateness))
-    return read_append_table(spark, table).select(*schemas.LIVE_ORDER_COLUMNS)
+    _drain(jobs.live_orders(read_message_stream(spark, tables_dir, "orders"), table_writer("live_orders", table), ckpt, lateness=lateness))
+    return read_serving_table(spark, table).select(*schemas.LIVE_ORDER_COLUMNS)
 
 
 def ingest_raw_carts(spark: SparkSession, tables_dir: str, lateness: str = "5 minutes") -> DataFrame:
     """Cart messages streamed through validation, watermark and dedup into raw_carts."""
     table, ckpt = _paths(spark, "raw_carts")
-    _drain(jobs.raw_carts(read_message_stream(spark, tables_dir, "carts"), table, ckpt, lateness=lateness))
-    return read_append_table(spark, table).select(*schemas.RAW_CART_COLUMNS)
+    _drain(jobs.raw_carts(read_message_stream(spark, tables_dir, "carts"), table_writer("raw_carts", table), ckpt, lateness=lateness))
+    return read_serving_table(spark, table).select(*schemas.RAW_CART_COLUMNS)
 
 
 def ingest_raw_deliveries(spark: SparkSession, tables_dir: str, lateness: str = "5 minutes") -> DataFrame:
     """Delivery messages streamed through dedup (no validation) into raw_deliveries."""
     table, ckpt = _paths(spark, "raw_deliveries")
-    _drain(jobs.raw_deliveries(read_message_stream(spark, tables_dir, "deliveries"), table, ckpt, lateness=lateness))
-    return read_append_table(spark, table).select(*schemas.RAW_DELIVERY_COLUMNS)
+    _drain(jobs.raw_deliveries(read_message_stream(spark, tables_dir, "deliveries"), table_writer("raw_deliveries", table), ckpt, lateness=lateness))
+    return read_serving_table(spark, table).select(*schemas.RAW_DELIVERY_COLUMNS)
 
 
 def location_revenue_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The revenue_minute_windows table: one current row per minute and store."""
     table, ckpt = _paths(spark, "revenue_minute_windows")
-    _drain(jobs.location_minutes(read_message_stream(spark, tables_dir, "orders"), table, ckpt))
-    return read_keyed_table(spark, table, REVENUE_KEYS)
+    _drain(jobs.location_minutes(read_message_stream(spark, tables_dir, "orders"), table_writer("revenue_minute_windows", table), ckpt))
+    return read_serving_table(spark, table)
 
 
 def category_revenue_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The revenue_category_windows table: one current row per minute and category."""
     table, ckpt = _paths(spark, "revenue_category_windows")
-    _drain(jobs.category_minutes(read_message_stream(spark, tables_dir, "orders"), table, ckpt))
-    return read_keyed_table(spark, table, CATEGORY_KEYS)
+    _drain(jobs.category_minutes(read_message_stream(spark, tables_dir, "orders"), table_writer("revenue_category_windows", table), ckpt))
+    return read_serving_table(spark, table)
 
 
 def archive_orders_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,12 +167,12 @@ def recent_lake_sales(spark: SparkSession, lake_path: str, as_of=None, lookback:
     partition filter as well as the exact time filter.
     """
     from basketflow.operators.reports import sales_from_orders
-    from basketflow.streaming.jobs import LAKE_PARTITION
+    from basketflow.streaming.sinks import LAKE_PARTITION
 
     lake = lake_merged_scan(spark, lake_path)
     if as_of is None:
-        newest = lake.select(F.max(LAKE_PARTITION)).scalar()
-        ref = lake.where(F.col(LAKE_PARTITION) == newest).select(F.max("order_timestamp")).scalar()
+        newest = max(partition_values(spark, lake_path), default=None)
+        ref = lake.where(F.col(LAKE_PARTITION) == F.lit(newest).cast("date")).select(F.max("order_timestamp")).scalar()
     else:
         ref = F.lit(as_of).cast("timestamp")
     start = ref - F.expr(f"INTERVAL {lookback}")

@@ -1,16 +1,19 @@
 """Serving tables and views in the Spark catalog, and reads of served data.
 
-The five serving tables are external Parquet tables over the folders the
-streaming sinks write (one ``batch_id=N`` partition per micro-batch). The two
-views are defined over them in SQL: abandoned carts (carts no order claims)
-and live delivery performance (orders joined to deliveries per delivery hour
-and order speed). All statements are idempotent.
+The streaming service keeps each serving table as a lake. In the catalog, an
+external table ``<name>_files`` covers all files of a lake, and the view ``<name>``
+shows the live ones; a refresh replaces the view in one step, so its readers never
+see a row twice or half a write. Two more views are defined over these: carts that
+no order claims, and delivery performance per hour and order speed. All statements
+are idempotent.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketflow.sources.manifest import Manifest, read_manifest
+
 TABLE_COLUMNS = {
     "live_orders": (
         "cart_id STRING, user_id STRING, location STRING, timestamp TIMESTAMP, items STRING, "
@@ -24,9 +27,9 @@ TABLE_COLUMNS = {
 }
 
 ABANDONED_CARTS_VIEW = """
-SELECT c.cart_id, c.user_id, c.timestamp AS cart_time, c.items AS cart_items
-FROM {db}.raw_carts c LEFT JOIN {db}.live_orders o ON c.cart_id = o.cart_id
-WHERE o.order_id IS NULL"""
+SELECT cart_id, user_id, timestamp AS cart_time, items AS cart_items
+FROM {db}.raw_carts AS cart
+WHERE NOT EXISTS (SELECT 1 FROM {db}.live_orders WHERE cart_id = cart.cart_id AND order_id IS NOT NULL)"""
 
 LIVE_DELIVERY_PERFORMANCE_VIEW = """
 SELECT date_trunc('HOUR', d.delivery_timestamp) AS window_start, o.delivery_speed,
@@ -36,15 +39,32 @@ FROM {db}.live_orders o JOIN {db}.raw_deliveries d ON o.order_id = d.order_id
 GROUP BY 1, 2"""
 
 
+def _live_files(manifest: Manifest, column: str) -> str:
+    """SQL that is true for rows of the manifest's folders and files."""
+    place = f"concat_ws('/', part, coalesce(CAST({column} AS STRING), '__HIVE_DEFAULT_PARTITION__'))"
+    folders, files = [], []
+    for path in manifest.paths:
+        values = [name.split("=", 1)[-1] for name in path.split("/")]
+        (folders if len(values) == 2 else files).append("'" + "/".join(values) + "'")
+    found = f"{place} IN ({', '.join(folders or ['NULL'])})"
+    return f"{found} OR concat_ws('/', {place}, _metadata.file_name) IN ({', '.join(files)})" if files else found
+
+
 def serving_tables(spark: SparkSession, database: str, root: str) -> None:
-    """Create the database, the five tables over ``root/<table>`` and the two views."""
+    """Create or refresh the database: five tables over the lakes ``root/<table>``, and the two views."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, columns in TABLE_COLUMNS.items():
+        path = f"{root.rstrip('/')}/{name}"
+        manifest = read_manifest(spark, path)
+        column = manifest.partition.split()[0]
+        files = f"{database}.{name}_files"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}, batch_id BIGINT) "
-            f"USING parquet PARTITIONED BY (batch_id) LOCATION '{root.rstrip('/')}/{name}'"
+            f"CREATE TABLE IF NOT EXISTS {files} ({columns}, part STRING, {manifest.partition}) "
+            f"USING parquet PARTITIONED BY (part, {column}) LOCATION '{path}'"
         )
-    refresh_serving_tables(spark, database)
+        spark.sql(f"MSCK REPAIR TABLE {files} SYNC PARTITIONS")
+        names = ", ".join(c.split()[0] for c in columns.split(", "))
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {names} FROM {files} WHERE {_live_files(manifest, column)}")
     spark.sql(f"CREATE OR REPLACE VIEW {database}.abandoned_carts AS {ABANDONED_CARTS_VIEW.format(db=database)}")
     spark.sql(
         f"CREATE OR REPLACE VIEW {database}.live_delivery_performance AS "
@@ -52,13 +72,6 @@ def serving_tables(spark: SparkSession, database: str, root: str) -> None:
     )
 
 
-def refresh_serving_tables(spark: SparkSession, database: str) -> None:
-    """Pick up batch folders written since the tables were created."""
-    for name in TABLE_COLUMNS:
-        spark.sql(f"MSCK REPAIR TABLE {database}.{name}")
-        spark.catalog.refreshTable(f"{database}.{name}")
-
-
 def serving_scan(
     spark: SparkSession,
     table: str,

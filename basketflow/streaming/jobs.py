@@ -17,11 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketflow import schemas
 from basketflow.functions.text import to_json_text
-from basketflow.functions.time import utc_date
 from basketflow.operators import metrics
 from basketflow.operators.clean import clean_events, valid_totals
 from basketflow.operators.decode import decode_messages
-from basketflow.streaming.sinks import batch_writer
+from basketflow.streaming.sinks import LAKE_PARTITION, batch_writer, lake_writer
 
 DEFAULT_LATENESS = "5 minutes"
 
@@ -114,28 +113,15 @@ def category_minutes(raw_orders: DataFrame, table: str, checkpoint: str, trigger
     return _start(rows, "revenue_category_windows", checkpoint, trigger, "update", _sink(table))
 
 
-LAKE_PARTITION = "event_date"
-
-
 def archive_lake(raw: DataFrame, topic: str, path: str, checkpoint: str, trigger: Trigger = Trigger(), lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    """Clean events appended as nested Parquet files; the file sink's commit log prevents repeats.
+    """Clean events appended with nested baskets to a lake that batch jobs may write to as well.
 
-    Files are partitioned by the UTC date of the event time, so readers that
-    bound the time range prune whole folders.
+    The lake is divided by the UTC date of the event time, so readers that bound
+    the time range prune whole folders.
     """
     schema, _, time_col, _ = TOPIC_RULES[topic]
-    rows = clean_stream(raw, topic, lateness).select(
-        *schema.fieldNames(), utc_date(time_col).alias(LAKE_PARTITION)
-    )
-    writer = (
-        rows.writeStream.queryName(f"lake_{topic}")
-        .format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(LAKE_PARTITION)
-        .outputMode("append")
-    )
-    return trigger.apply(writer).start()
+    rows = clean_stream(raw, topic, lateness).select(*schema.fieldNames())
+    return _start(rows, f"lake_{topic}", checkpoint, trigger, "append", lake_writer(path, time_col))
 
 
 def sliding_revenue(raw_orders: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger(), width: str = "5 minutes", slide: str = "1 minute", lateness: str = DEFAULT_LATENESS) -> StreamingQuery:

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketflow.sources.lake import lake_merged_scan
+from basketflow.functions.time import MICROS_PER_SECOND
+from basketflow.sources.lake import compact_lake, lake_merged_scan
 from basketflow.streaming import jobs
 from basketflow.streaming.jobs import Trigger
-from basketflow.streaming.sinks import read_append_table, read_keyed_table, snapshot_keyed_table
+from basketflow.streaming.sinks import KEY_BUCKET, LAKE_PARTITION, keyed_writer, lake_writer
 
 DEFAULT_TRIGGERS = {
     "live_orders": "5 seconds",
@@ -44,6 +45,22 @@ OUTPUT_TOPICS = {
     "lake_deliveries": ("deliveries", 150_000),
 }
 
+# Append-only tables by the time that divides them, and keyed tables by their keys.
+TABLE_TIMES = {"live_orders": "order_timestamp", "raw_carts": "timestamp", "raw_deliveries": "delivery_timestamp"}
+TABLE_KEYS = {"revenue_minute_windows": ["window_start", "location"], "revenue_category_windows": ["window_start", "category"]}
+
+
+def table_writer(name: str, path: str):
+    """The sink of a serving table in the folder ``path``; keyed tables rewrite the hours that a batch touches."""
+    if name in TABLE_TIMES:
+        return lake_writer(path, TABLE_TIMES[name])
+    hour = F.floor(F.unix_micros("window_start") / F.lit(3600 * MICROS_PER_SECOND)).cast("long")
+    return keyed_writer(path, TABLE_KEYS[name], hour)
+
+
+def read_serving_table(spark: SparkSession, path: str) -> DataFrame:
+    return lake_merged_scan(spark, path).drop(LAKE_PARTITION, KEY_BUCKET)
+
 
 def output_sources(open_topic: Callable[[str, int], DataFrame], caps: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """One stream per output, opened by ``open_topic(topic, cap)``; ``caps`` replaces single caps."""
@@ -59,15 +76,7 @@ class ServiceOutputs:
         return f"{self.root}/{name}"
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        return {
-            "live_orders": read_append_table(spark, self.path("live_orders")),
-            "revenue_minute_windows": read_keyed_table(spark, self.path("revenue_minute_windows"), ["window_start", "location"]),
-            "revenue_category_windows": read_keyed_table(spark, self.path("revenue_category_windows"), ["window_start", "category"]),
-            "raw_deliveries": read_append_table(spark, self.path("raw_deliveries")),
-            "raw_carts": read_append_table(spark, self.path("raw_carts")),
-            "lake_orders": lake_merged_scan(spark, self.path("lake_orders")),
-            "lake_deliveries": lake_merged_scan(spark, self.path("lake_deliveries")),
-        }
+        return {name: read_serving_table(spark, self.path(name)) for name in OUTPUT_TOPICS}
 
     def await_any(self, spark: SparkSession, timeout: int | None = None) -> None:
         """Block until any output ends (or fails); the service is then restarted as a whole."""
@@ -82,9 +91,9 @@ class ServiceOutputs:
             q.stop()
 
     def compact(self, spark: SparkSession) -> None:
-        """Snapshot the two keyed revenue tables so reads stay proportional to live keys."""
-        snapshot_keyed_table(spark, self.path("revenue_minute_windows"), ["window_start", "location"])
-        snapshot_keyed_table(spark, self.path("revenue_category_windows"), ["window_start", "category"])
+        """Merge the small files of every append-only table and lake into few per date; run it daily."""
+        for name in (*TABLE_TIMES, "lake_orders", "lake_deliveries"):
+            compact_lake(spark, self.path(name), LAKE_PARTITION)
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """(output, rows) for each of the seven outputs."""
@@ -97,7 +106,7 @@ def run_service(
     root: str,
     triggers: dict[str, str] | None = None,
     available_now: bool = False,
-    delivery_lateness: str = jobs.DEFAULT_LATENESS,
+    delivery_lateness: str = "8 days",
     targets: dict | None = None,
 ) -> ServiceOutputs:
     """Start the seven outputs from raw topic streams.
@@ -109,7 +118,8 @@ def run_service(
     otherwise each runs on its own processing-time trigger until stopped.
     ``targets`` may send any of the five serving outputs elsewhere, for
     example ``{"live_orders": sinks.jdbc_writer(url, "live_orders")}``;
-    the others are table folders under ``root``.
+    the others are lakes under ``root``. Deliveries are dated up to 7 days ahead,
+    hence their own lateness.
     """
     every = dict(DEFAULT_TRIGGERS, **(triggers or {}))
 
@@ -123,7 +133,7 @@ def run_service(
         return f"{root}/_checkpoints/{name}"
 
     def to(name):
-        return chosen.get(name, out.path(name))
+        return chosen.get(name) or table_writer(name, out.path(name))
 
     def source(name):
         return sources[name] if name in sources else sources[OUTPUT_TOPICS[name][0]]

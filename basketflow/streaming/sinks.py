@@ -1,14 +1,13 @@
 """Exactly-once sinks for micro-batches.
 
 Spark may run a micro-batch again after a failure, with the same batch id.
-Every sink here writes a batch into its own ``batch_id=N`` folder with
-overwrite, so a retried or replayed batch replaces its earlier attempt
-instead of adding rows. Readers see the union of committed batches.
-
-* ``append_table``: append-only serving tables (live orders, raw carts, ...).
-* ``keyed_table``: upsert tables that keep one current row per key; batches
-  form a changelog and the current row of a key is the one from its latest
-  batch.
+
+* ``lake_writer``: appends to a lake divided by event date; the lake remembers
+  the last batch of each stream, so a retried batch adds nothing and a stream
+  with a new checkpoint leaves earlier rows alone.
+* ``keyed_writer``: merges a batch into a lake that holds one row per key.
+* ``batch_writer``: a changelog with one ``batch_id=N`` folder per batch, which a
+  retried batch replaces. ``read_keyed_table`` folds it to the current rows.
 * ``jdbc_append``: the same batch-id rule against a JDBC database.
 """
 
@@ -16,10 +15,49 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.functions.time import utc_date
+from basketflow.sources.lake import append_lake, merge_lake
+from basketflow.sources.manifest import remove_superseded
+
 BATCH_COLUMN = "batch_id"
+LAKE_PARTITION = "event_date"
+KEY_BUCKET = "bucket"
+#: Replaced buckets of a keyed table that stay on disk for readers that are still on them.
+KEPT_BUCKETS = 100
+
+
+def stream_id(batch: DataFrame) -> str:
+    """The id of the stream that delivers ``batch``; it is kept in the checkpoint and survives restarts."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def lake_writer(path: str, time_col: str):
+    """A ``foreachBatch`` callback that appends each batch once to the lake at ``path``, by UTC date of ``time_col``."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        append_lake(df.withColumn(LAKE_PARTITION, utc_date(time_col)), path, LAKE_PARTITION, stream_id(df), batch_id)
+
+    return write
+
+
+def keyed_writer(path: str, keys: list[str], bucket: Column):
+    """A ``foreachBatch`` callback for batches with the new row of each changed key.
+
+    ``bucket`` follows from the keys. Readers find one row per key at all times.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        changes = df.withColumn(KEY_BUCKET, bucket).persist()
+        try:
+            merge_lake(changes, path, keys, KEY_BUCKET, stream_id(df), batch_id)
+        finally:
+            changes.unpersist()
+        remove_superseded(df.sparkSession, path, keep=KEPT_BUCKETS)
+
+    return write
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -84,15 +122,30 @@ def read_keyed_table(spark: SparkSession, path: str, keys: list[str]) -> DataFra
     return _fold_latest(batches, keys).drop(BATCH_COLUMN)
 
 
+def _last_complete_batch(spark: SparkSession, path: str) -> int | None:
+    """The last batch id up to which every batch folder is completely written."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    last = None
+    folders = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith(f"{BATCH_COLUMN}=")]
+    for folder in sorted(folders, key=lambda f: int(f.getName().split("=", 1)[1])):
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            break
+        last = int(folder.getName().split("=", 1)[1])
+    return last
+
+
 def snapshot_keyed_table(spark: SparkSession, path: str, keys: list[str]) -> int | None:
     """Fold the changelog into a new snapshot and return the last batch id it covers.
 
     Readers switch to the snapshot once it is complete; batch folders are kept,
-    so a reader never sees a half-written state. Run it periodically to keep
+    so a reader never sees a half-written state, and a batch still being written is
+    left for the next snapshot. Run it periodically to keep
     reads proportional to the live keys instead of the whole history.
     """
     batches = spark.read.parquet(path)
-    upto = batches.select(F.max(BATCH_COLUMN)).first()[0]
+    upto = _last_complete_batch(spark, path)
     if upto is None:
         return None
     snap = _latest_snapshot(spark, path)
