@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow import schemas
-from basketflow.operators import audit
+from basketflow.operators import audit, screening
 from basketflow.operators.clean import valid_totals
 from basketflow.operators.decode import decode_messages
 from basketflow.operators.metrics import line_items
-from basketflow.plans.common import decoded, kept_table
+from basketflow.plans.common import cleaned, decoded, kept_table
 from basketflow.plans.core import clean_carts, clean_orders
 from basketflow.plans.records import flatten_catalog
 from basketflow.session import work_dir
 from basketflow.sources.tables import MESSAGE_TABLES, read_messages, read_stores
+from basketflow.streaming.service import DEFAULT_TRIGGERS, OUTPUT_TOPICS
 
 TIME_COLUMNS = {"carts": "timestamp", "orders": "order_timestamp", "deliveries": "delivery_timestamp"}
 
@@ -125,3 +126,20 @@ def late_rows_by_topic(spark: SparkSession, tables_dir: str, delay_seconds: int
         frames.append(audit.late_rows(valid, delay_seconds).withColumn("topic", F.lit(topic)))
     out = reduce(DataFrame.unionByName, frames)
     return out.select("topic", "partition", "offset", "cart_id", "event_time", "high_water", "lateness_seconds")
+
+
+def stream_capacity_check(spark: SparkSession, tables_dir: str, cap: int | dict[str, int] = 15_000) -> DataFrame:
+    """Per streaming output: the most messages one trigger was offered, and the backlog that ``cap`` leaves."""
+    units = {"second": 1, "minute": 60}
+    outputs = []
+    for name, (topic, _) in OUTPUT_TOPICS.items():
+        number, unit = DEFAULT_TRIGGERS[name].split()
+        outputs.append((name, topic, int(number) * units[unit.rstrip("s")], cap if isinstance(cap, int) else cap[name]))
+    table = spark.createDataFrame(outputs, "output string, topic string, trigger_seconds int, cap long")
+    sent = [read_messages(spark, tables_dir, t).select(F.lit(t).alias("topic"), "timestamp") for t in MESSAGE_TABLES]
+    return screening.stream_capacity(reduce(DataFrame.unionByName, sent), table)
+
+
+def fraud_screen(spark: SparkSession, tables_dir: str, minutes: int = 10) -> DataFrame:
+    """Customers whose consecutive carts came from different stores within ``minutes``."""
+    return screening.store_hops(cleaned(spark, tables_dir, "carts", ["user_id", "location"]), minutes)
