@@ -7,21 +7,15 @@ the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.hashing import keyed_bucket
-from basketflow.functions.joins import spread_key
 from basketflow.session import checkpoint_root
-from basketflow.functions.time import (
-    MICROS_PER_MINUTE,
-    minutes_between,
-    utc_date,
-    utc_hour,
-    utc_hour_of_day,
-    utc_midnight,
-)
+from basketflow.functions.time import minutes_between, utc_date, utc_hour_of_day, utc_midnight
 
 
 def held_out(key: str, salt: str = "split") -> F.Column:
@@ -51,29 +45,30 @@ def delivery_minutes_model(pairs: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-def cart_features(journeys: DataFrame) -> DataFrame:
-    """Per cart: store, basket size, value, hour, weekday and the user's earlier carts."""
-    lines = F.when(F.col("items").isNull(), F.lit(0)).otherwise(F.size("items"))
-    base = journeys.where(F.col("cart_time").isNotNull()).withColumn("_day", utc_date("cart_time"))
-    # Carts the user placed that day, counted by aggregate (a busy user's day
-    # is never sorted in one task) and joined back.
-    per_day = base.groupBy("user_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    key, flag = spread_key("user_id", ["cart_id"])
-    per_day = per_day.select(F.col("user_id").alias("_ukey"), F.lit(0).alias("_uflag"), "_day", "_n")
-    base = base.withColumns({"_ukey": key, "_uflag": flag}).join(per_day, ["_ukey", "_uflag", "_day"], "left")
-    return base.select(
+def conversion_inputs(features: DataFrame) -> DataFrame:
+    """Model inputs from ``history.conversion_features``: amounts on a log scale, and nothing missing or NaN."""
+
+    def size(column: str) -> F.Column:
+        known = F.when(~F.isnan(F.col(column).cast("double")), F.col(column).cast("double"))
+        return F.log1p(F.greatest(F.coalesce(known, F.lit(0.0)), F.lit(0.0)))
+
+    hour = 2 * math.pi * utc_hour_of_day("cart_time") / 24
+    return features.select(
         "cart_id",
-        F.coalesce(F.col("location"), F.lit("unknown")).alias("location"),
-        lines.cast("double").alias("lines"),
-        F.coalesce(F.col("cart_total"), F.lit(0.0)).alias("cart_total"),
-        utc_hour_of_day("cart_time").cast("double").alias("hour"),
-        F.weekday("_day").cast("double").alias("weekday"),
-        F.coalesce(F.col("_n"), F.lit(1)).cast("double").alias("user_carts_today"),
+        F.coalesce("location", F.lit("unknown")).alias("location"),
+        F.col("discount_code").isNotNull().cast("double").alias("discounted"),
+        F.col("user_id").isNotNull().cast("double").alias("named"),
+        F.col("lines").cast("double").alias("lines"),
+        F.sin(hour).alias("hour_sin"), F.cos(hour).alias("hour_cos"),
+        *[size(c).alias(c) for c in ("cart_total", "past_carts", "past_orders", "past_revenue", "minutes_since_cart")],
+        F.col("minutes_since_cart").isNull().cast("double").alias("first_cart"),
+        # A customer's own rate, drawn towards three in ten while little is known.
+        ((F.col("past_orders") + 1.2) / (F.col("past_carts") + 4)).alias("past_rate"),
         F.col("converted").cast("double").alias("label"),
     )
 
 
-def cart_conversion_model(journeys: DataFrame) -> DataFrame:
+def cart_conversion_model(features: DataFrame) -> DataFrame:
     """Logistic regression of cart conversion; scores for held-out carts with the label."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -81,19 +76,17 @@ def cart_conversion_model(journeys: DataFrame) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     # Several estimators pass over the features; cut the decode-and-join lineage once.
-    checkpoint_root(journeys.sparkSession)
-    data = cart_features(journeys).checkpoint(eager=True)
+    checkpoint_root(features.sparkSession)
+    data = conversion_inputs(features).checkpoint(eager=True)
     train = data.where(~held_out("cart_id"))
     test = data.where(held_out("cart_id"))
+    numbers = [c for c in data.columns if c not in ("cart_id", "location", "label")]
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="location", outputCol="_loc_i", handleInvalid="keep"),
             OneHotEncoder(inputCol="_loc_i", outputCol="_loc_v", handleInvalid="keep"),
-            VectorAssembler(
-                inputCols=["_loc_v", "lines", "cart_total", "hour", "weekday", "user_carts_today"],
-                outputCol="features",
-            ),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            VectorAssembler(inputCols=["_loc_v", *numbers], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
         ]
     )
     model = pipeline.fit(train)
@@ -175,8 +168,10 @@ def customer_segments(journeys: DataFrame, first_orders: DataFrame, k: int = 4)
     carts = journeys.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).cast("double").alias("carts"), F.avg(F.col("converted").cast("double")).alias("conversion")
     )
-    feats = carts.join(orders, "user_id", "left").na.fill(0.0)
-    feats = feats.withColumn("recency_days", F.coalesce(F.col("recency_days"), F.lit(0.0))).checkpoint(eager=True)
+    # Without an order, the last one is at least as long ago as the data reach back.
+    reach = first_orders.select(minutes_between(F.min("order_timestamp"), F.max("order_timestamp")) / F.lit(60.0 * 24)).scalar()
+    feats = carts.join(orders, "user_id", "full").withColumn("recency_days", F.coalesce("recency_days", reach, F.lit(0.0)))
+    feats = feats.na.fill(0.0).checkpoint(eager=True)
     cols = ["carts", "conversion", "frequency", "spend", "recency_days", "lines_per_order"]
     assembled = VectorAssembler(inputCols=cols, outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True).fit(assembled).transform(assembled)
@@ -184,27 +179,16 @@ def customer_segments(journeys: DataFrame, first_orders: DataFrame, k: int = 4)
     return model.transform(scaled).select("user_id", F.col("segment").cast("int"), *cols)
 
 
-def store_demand_forecast(first_orders: DataFrame, history_days: int = 7) -> DataFrame:
-    """Hourly orders per store for the day after the data: mean of the same hour on past days.
+def store_demand_forecast(first_orders: DataFrame) -> DataFrame:
+    """Hourly orders per store for the day after the data: the mean of that hour over all past days.
 
-    Days without orders in an hour count as zero within the history window.
+    Every store gets all 24 hours; hours without orders count as zero.
     """
     timed = first_orders.where(F.col("order_timestamp").isNotNull())
-    hourly = timed.groupBy("location", utc_hour("order_timestamp").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("orders")
-    )
-    last_day = timed.select(F.max(utc_date("order_timestamp"))).scalar()
-    first_day = F.date_sub(last_day, history_days - 1)
-    recent = hourly.where(utc_date("hour_start") >= first_day).withColumn(
-        "hour_of_day", F.pmod(F.floor(F.unix_micros("hour_start") / F.lit(60 * MICROS_PER_MINUTE)), F.lit(24))
-    )
-    span_days = timed.select(
-        F.least(F.lit(history_days), F.datediff(F.max(utc_date("order_timestamp")), F.min(utc_date("order_timestamp"))) + 1)
-    ).scalar()
-    profile = recent.groupBy("location", "hour_of_day").agg((F.sum("orders") / span_days).alias("forecast_orders"))
-    next_day = utc_midnight(F.date_add(last_day, 1))
-    return profile.select(
-        "location",
-        F.timestamp_add("HOUR", F.col("hour_of_day").cast("int"), next_day).alias("hour_start"),
-        "forecast_orders",
+    hourly = timed.groupBy("location", utc_hour_of_day("order_timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("orders"))
+    days = timed.select(F.datediff(F.max(utc_date("order_timestamp")), F.min(utc_date("order_timestamp"))) + 1).scalar()
+    next_day = utc_midnight(F.date_add(timed.select(F.max(utc_date("order_timestamp"))).scalar(), 1))
+    quiet = hourly.select("location").distinct().select("location", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"), F.lit(0).alias("orders"))
+    return hourly.unionByName(quiet).groupBy("location", "hour").agg((F.sum("orders") / days).alias("forecast_orders")).select(
+        "location", F.timestamp_add("HOUR", F.col("hour"), next_day).alias("hour_start"), "forecast_orders"
     )

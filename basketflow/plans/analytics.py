@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.operators import approx, baskets, journeys, revenue
+from basketflow import schemas
+from basketflow.operators import approx, baskets, history, journeys, revenue
+from basketflow.operators.clean import earliest_orders
+from basketflow.operators.decode import decode_messages
 from basketflow.operators.lifecycle import abandoned_carts as abandoned_rows
 from basketflow.operators.lifecycle import order_delivery_join as pair_rows
 from basketflow.operators.metrics import line_items
 from basketflow.operators.metrics import revenue_by_location as minute_revenue
 from basketflow.operators.transforms import DEFAULT_DELAY_MINUTES, DELAY_MINUTES
-from basketflow.plans.common import cleaned
+from basketflow.plans.common import cleaned, kept_table
 from basketflow.plans.core import clean_carts, clean_deliveries, clean_orders, first_orders
 from basketflow.session import work_dir
 from basketflow.sources.lake import write_table
-from basketflow.sources.tables import read_messages, read_stores
+from basketflow.sources.tables import read_messages, read_stores, read_table
 
 
 def _journeys(spark, tables_dir, extra=()):
@@ -176,10 +179,33 @@ def delivery_minutes_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cart_conversion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Conversion scores for held-out carts from a model trained on the rest."""
+    """Conversion scores for held-out store carts from a model trained on the rest."""
     from basketflow.operators import models
 
-    return models.cart_conversion_model(_journeys(spark, tables_dir, ["location", "items", "cart_total"]))
+    return models.cart_conversion_model(_features(spark, tables_dir, "store"))
+
+
+def app_conversion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion scores for held-out app carts from a model trained on the other app carts."""
+    from basketflow.operators import models
+
+    return models.cart_conversion_model(_features(spark, tables_dir, "app"))
+
+
+FEEDS = {"store": ("cart_messages", "order_messages"), "app": ("app_cart_messages", "app_order_messages")}
+
+
+def _features(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    carts, orders = (read_table(spark, tables_dir, name) for name in FEEDS[feed])
+    wanted = ["cart_id", "user_id", "order_id", "order_timestamp", "cart_total"]
+    first = earliest_orders(decode_messages(orders, schemas.ORDER, fields=wanted), wanted)
+    return history.conversion_features(decode_messages(carts, schemas.CART), first)
+
+
+def conversion_features(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Training table for conversion models, for store and app carts: what was known at each cart's time, and its outcome."""
+    both = [_features(spark, tables_dir, feed).select(F.lit(feed).alias("feed"), "*") for feed in FEEDS]
+    return kept_table(both[0].unionByName(both[1]), path or work_dir(spark, "conversion_features"))
 
 
 def item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
