@@ -28,6 +28,11 @@ def utc_hour(ts: Column | str) -> Column:
     return floor_time(ts, 3600)
 
 
+def hour_number(ts: Column | str) -> Column:
+    """Whole hours from the epoch to ``ts``."""
+    return F.floor(F.unix_micros(_col(ts)) / F.lit(3600 * MICROS_PER_SECOND)).cast("long")
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of ``ts``."""
     days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400 * MICROS_PER_SECOND))

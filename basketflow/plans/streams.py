@@ -8,19 +8,22 @@ processed, and returns its sink read back. Kafka deployments pass
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow import schemas
-from basketflow.functions.time import utc_date
+from basketflow.functions.time import hour_number, utc_date
 from basketflow.operators.lifecycle import abandoned_within
 from basketflow.plans.common import cleaned
 from basketflow.session import work_dir
 from basketflow.sources.lake import lake_merged_scan, partition_values
 from basketflow.sources.tables import read_message_stream
 from basketflow.streaming import jobs
+from basketflow.streaming.publishing import publish_clean
 from basketflow.streaming.service import read_serving_table, run_service, table_writer
-from basketflow.streaming.sinks import read_append_table, read_keyed_table
+from basketflow.streaming.sinks import LAKE_HOUR, LAKE_PARTITION, read_append_table, read_keyed_table
 
 
 def _paths(spark, name):
@@ -167,7 +170,6 @@ def recent_lake_sales(spark: SparkSession, lake_path: str, as_of=None, lookback:
     partition filter as well as the exact time filter.
     """
     from basketflow.operators.reports import sales_from_orders
-    from basketflow.streaming.sinks import LAKE_PARTITION
 
     lake = lake_merged_scan(spark, lake_path)
     if as_of is None:
@@ -187,3 +189,38 @@ def dashboard_from_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     path, ckpt = _paths(spark, "lake_orders_dashboard")
     _drain(jobs.archive_lake(read_message_stream(spark, tables_dir, "orders"), "orders", path, ckpt))
     return sales_snapshot(recent_lake_sales(spark, path))
+
+
+def recent_table_sales(spark: SparkSession, path: str, as_of=None, lookback: str = "15 minutes") -> DataFrame:
+    """Recent sales from the table that ``live_conversions`` fills; reads only the hours that the window touches."""
+    sales = lake_merged_scan(spark, path)
+    if as_of is None:
+        newest = max(map(int, partition_values(spark, path)), default=None)
+        as_of = sales.where(F.col(LAKE_HOUR) == F.lit(newest)).agg(F.max("order_time")).first()[0]
+    start = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {lookback}")
+    return sales.where((F.col(LAKE_HOUR) >= hour_number(start)) & (F.col("order_time") > start)).drop(LAKE_HOUR)
+
+
+def live_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sold basket line streamed into the sales table of the live dashboard."""
+    path, ckpt = _paths(spark, "live_conversions")
+    _drain(jobs.live_sales(read_message_stream(spark, tables_dir, "orders"), path, ckpt))
+    return lake_merged_scan(spark, path).drop(LAKE_HOUR)
+
+
+def cart_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers' cart sessions, each written once it is over: start, end, carts and value."""
+    path, ckpt = _paths(spark, "cart_sessions")
+    _drain(jobs.cart_sessions(read_message_stream(spark, tables_dir, "carts"), path, ckpt))
+    return read_serving_table(spark, path)
+
+
+def publish_clean_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All three topics published clean, every valid event once; the published messages read back."""
+    root = work_dir(spark, "clean_topics")
+    queries = [publish_clean(read_message_stream(spark, tables_dir, t), t, root, f"{root}/_checkpoints/{t}") for t in jobs.TOPIC_RULES]
+    for query in queries:
+        query.awaitTermination()
+    columns = ["event_id", "event_time", "key", "value"]
+    topics = [lake_merged_scan(spark, f"{root}/clean_{t}").select(F.lit(f"clean_{t}").alias("topic"), *columns) for t in jobs.TOPIC_RULES]
+    return reduce(DataFrame.unionByName, topics)

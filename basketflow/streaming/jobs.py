@@ -20,6 +20,7 @@ from basketflow.functions.text import to_json_text
 from basketflow.operators import metrics
 from basketflow.operators.clean import clean_events, valid_totals
 from basketflow.operators.decode import decode_messages
+from basketflow.operators.reports import sales_from_orders
 from basketflow.streaming.sinks import LAKE_PARTITION, batch_writer, lake_writer
 
 DEFAULT_LATENESS = "5 minutes"
@@ -124,6 +125,25 @@ def archive_lake(raw: DataFrame, topic: str, path: str, checkpoint: str, trigger
     return _start(rows, f"lake_{topic}", checkpoint, trigger, "append", lake_writer(path, time_col))
 
 
+def live_sales(raw_orders: DataFrame, path: str, checkpoint: str, trigger: Trigger = Trigger(), lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
+    """One (item, price, order_time) row per sold basket line, in a lake divided by hour for the live dashboard."""
+    sales = sales_from_orders(clean_stream(raw_orders, "orders", lateness))
+    return _start(sales, "live_conversions", checkpoint, trigger, "append", lake_writer(path, "order_time", hourly=True))
+
+
+def cart_sessions(raw_carts_stream: DataFrame, path: str, checkpoint: str, trigger: Trigger = Trigger(), idle: str = "30 minutes", lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
+    """Each customer's carts grouped into sessions, written once the watermark shows that a session is over.
+
+    Spark keeps one state entry per open session, however many carts it has.
+    """
+    carts = clean_stream(raw_carts_stream, "carts", lateness).where(F.col("user_id").isNotNull())
+    sessions = carts.groupBy("user_id", F.session_window("timestamp", idle).alias("session")).agg(
+        F.count(F.lit(1)).alias("carts"), F.sum("cart_total").alias("value")
+    )
+    rows = sessions.select("user_id", F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"), "carts", "value")
+    return _start(rows, "cart_sessions", checkpoint, trigger, "append", lake_writer(path, "session_start"))
+
+
 def sliding_revenue(raw_orders: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger(), width: str = "5 minutes", slide: str = "1 minute", lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Revenue and orders per store over sliding windows, upserted per trigger."""
     orders = clean_stream(raw_orders, "orders", lateness)

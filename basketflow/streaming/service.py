@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketflow.functions.time import MICROS_PER_SECOND
+from basketflow.functions.time import hour_number
 from basketflow.sources.lake import compact_lake, lake_merged_scan
 from basketflow.streaming import jobs
 from basketflow.streaming.jobs import Trigger
@@ -54,8 +54,7 @@ def table_writer(name: str, path: str):
     """The sink of a serving table in the folder ``path``; keyed tables rewrite the hours that a batch touches."""
     if name in TABLE_TIMES:
         return lake_writer(path, TABLE_TIMES[name])
-    hour = F.floor(F.unix_micros("window_start") / F.lit(3600 * MICROS_PER_SECOND)).cast("long")
-    return keyed_writer(path, TABLE_KEYS[name], hour)
+    return keyed_writer(path, TABLE_KEYS[name], hour_number("window_start"))
 
 
 def read_serving_table(spark: SparkSession, path: str) -> DataFrame:

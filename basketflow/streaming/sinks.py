@@ -18,12 +18,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.functions.time import utc_date
+from basketflow.functions.time import hour_number, utc_date
 from basketflow.sources.lake import append_lake, merge_lake
 from basketflow.sources.manifest import remove_superseded
 
 BATCH_COLUMN = "batch_id"
 LAKE_PARTITION = "event_date"
+LAKE_HOUR = "event_hour"
 KEY_BUCKET = "bucket"
 #: Replaced buckets of a keyed table that stay on disk for readers that are still on them.
 KEPT_BUCKETS = 100
@@ -34,11 +35,16 @@ def stream_id(batch: DataFrame) -> str:
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def lake_writer(path: str, time_col: str):
-    """A ``foreachBatch`` callback that appends each batch once to the lake at ``path``, by UTC date of ``time_col``."""
+def lake_writer(path: str, time_col: str, hourly: bool = False):
+    """A ``foreachBatch`` callback that appends each batch once to the lake at ``path``.
+
+    The lake is divided by UTC date of ``time_col``, or by hour for tables that are
+    asked about minutes.
+    """
+    partition, value = (LAKE_HOUR, hour_number(time_col)) if hourly else (LAKE_PARTITION, utc_date(time_col))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        append_lake(df.withColumn(LAKE_PARTITION, utc_date(time_col)), path, LAKE_PARTITION, stream_id(df), batch_id)
+        append_lake(df.withColumn(partition, value), path, partition, stream_id(df), batch_id)
 
     return write
 
