@@ -4,13 +4,21 @@
     python -m basketflow serve --brokers broker:9092 --root s3a://bucket/serving
 
 ``run`` writes the job's result as Parquet (overwriting ``--out``). ``serve``
-reads the carts, orders and deliveries topics, starts the seven outputs with
-their own triggers and checkpoints under ``--root``, and blocks until one ends.
+reads the carts, orders and deliveries topics, starts the seven outputs and the
+dashboard's sales table with their own triggers and checkpoints under ``--root``,
+and blocks until one ends. With ``--jdbc-url`` the five serving tables go to that
+database instead, for example
+
+    python -m basketflow serve --brokers broker:9092 --root s3a://bucket/serving \\
+        --jdbc-url jdbc:postgresql://db:5432/serving --jdbc-properties db.json
+
+where ``db.json`` holds the connection's properties, such as user, password and driver.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from basketflow.plans import analytics, audits, core, records, streams
@@ -26,6 +34,18 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def database_targets(url: str, properties_file: str | None) -> dict:
+    """A database sink for each serving table."""
+    from basketflow.sources.serving import TABLE_COLUMNS
+    from basketflow.streaming.sinks import jdbc_writer
+
+    properties = {}
+    if properties_file:
+        with open(properties_file, encoding="utf-8") as f:
+            properties = json.load(f)
+    return {name: jdbc_writer(url, name, properties) for name in TABLE_COLUMNS}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="basketflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -37,6 +57,8 @@ def main(argv: list[str] | None = None) -> int:
     serve.add_argument("--brokers", required=True)
     serve.add_argument("--root", required=True, help="shared folder for tables, lakes and checkpoints")
     serve.add_argument("--delivery-lateness", default="8 days", help="deliveries are dated up to 7 days ahead")
+    serve.add_argument("--jdbc-url", help="database that takes the five serving tables")
+    serve.add_argument("--jdbc-properties", help="JSON file with the connection's properties")
     args = parser.parse_args(argv)
 
     from basketflow.session import build_session
@@ -50,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
     from basketflow.streaming.service import output_sources, run_service
 
     sources = output_sources(lambda topic, cap: topic_stream(spark, args.brokers, topic, max_per_trigger=cap))
-    outputs = run_service(sources, args.root, delivery_lateness=args.delivery_lateness)
+    targets = database_targets(args.jdbc_url, args.jdbc_properties) if args.jdbc_url else None
+    outputs = run_service(sources, args.root, delivery_lateness=args.delivery_lateness, targets=targets, sales=True)
     outputs.await_any(spark)
     return 0
 

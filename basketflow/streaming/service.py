@@ -61,6 +61,10 @@ def read_serving_table(spark: SparkSession, path: str) -> DataFrame:
     return lake_merged_scan(spark, path).drop(LAKE_PARTITION, KEY_BUCKET)
 
 
+# The sales table behind the live dashboard, an output on top of the seven.
+SALES = "live_conversions"
+
+
 def output_sources(open_topic: Callable[[str, int], DataFrame], caps: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """One stream per output, opened by ``open_topic(topic, cap)``; ``caps`` replaces single caps."""
     return {name: open_topic(topic, (caps or {}).get(name, cap)) for name, (topic, cap) in OUTPUT_TOPICS.items()}
@@ -107,6 +111,7 @@ def run_service(
     available_now: bool = False,
     delivery_lateness: str = "8 days",
     targets: dict | None = None,
+    sales: bool = False,
 ) -> ServiceOutputs:
     """Start the seven outputs from raw topic streams.
 
@@ -118,7 +123,7 @@ def run_service(
     ``targets`` may send any of the five serving outputs elsewhere, for
     example ``{"live_orders": sinks.jdbc_writer(url, "live_orders")}``;
     the others are lakes under ``root``. Deliveries are dated up to 7 days ahead,
-    hence their own lateness.
+    hence their own lateness. With ``sales`` the dashboard's sales table runs too.
     """
     every = dict(DEFAULT_TRIGGERS, **(triggers or {}))
 
@@ -146,4 +151,7 @@ def run_service(
         jobs.archive_lake(source("lake_orders"), "orders", out.path("lake_orders"), ck("lake_orders"), trig("lake_orders")),
         jobs.archive_lake(source("lake_deliveries"), "deliveries", out.path("lake_deliveries"), ck("lake_deliveries"), trig("lake_deliveries"), delivery_lateness),
     ]
+    if sales:
+        trigger = trig("live_orders")
+        out.queries.append(jobs.live_sales(source("live_orders"), out.path(SALES), ck(SALES), trigger))
     return out

@@ -23,6 +23,7 @@ from basketflow.sources.lake import append_lake, merge_lake
 from basketflow.sources.manifest import remove_superseded
 
 BATCH_COLUMN = "batch_id"
+STREAM_COLUMN = "stream_id"
 LAKE_PARTITION = "event_date"
 LAKE_HOUR = "event_hour"
 KEY_BUCKET = "bucket"
@@ -164,8 +165,8 @@ def snapshot_keyed_table(spark: SparkSession, path: str, keys: list[str]) -> int
     return upto
 
 
-def _run_jdbc(spark: SparkSession, url: str, props: dict[str, str], statement: str, batch_id: int) -> None:
-    """Run one parameterised statement on the Spark driver's JDBC connection."""
+def _run_jdbc(spark: SparkSession, url: str, props: dict[str, str], statement: str, batch_id: int, stream: str) -> None:
+    """Run a statement for one batch of one stream on the Spark driver's JDBC connection."""
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in props.items():
@@ -174,6 +175,7 @@ def _run_jdbc(spark: SparkSession, url: str, props: dict[str, str], statement: s
     try:
         stmt = conn.prepareStatement(statement)
         stmt.setLong(1, batch_id)
+        stmt.setString(2, stream)
         stmt.executeUpdate()
         stmt.close()
     finally:
@@ -201,15 +203,16 @@ def jdbc_append(
     batch_id: int,
     url: str,
     table: str,
+    stream: str,
     properties: dict[str, str] | None = None,
     batch_size: int = 1000,
     connections: int = 4,
     column_types: str | None = None,
 ) -> None:
-    """Append a micro-batch to a JDBC table that carries a ``batch_id`` column.
+    """Append a micro-batch to a JDBC table that carries ``batch_id`` and ``stream_id`` columns.
 
-    Rows of the same batch id are deleted first, so a retried batch adds no
-    rows. Inserts go in ``batch_size`` round trips over at most
+    Rows of the same batch of the same stream are deleted first, so a retried
+    batch adds no rows and a new stream leaves older ones alone. Inserts go in ``batch_size`` round trips over at most
     ``connections`` connections; ``column_types`` sets column types when the
     table is created on the first write.
     """
@@ -217,10 +220,11 @@ def jdbc_append(
     spark = df.sparkSession
     if _table_exists(spark, url, props, table):
         dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
-        column = dialect.quoteIdentifier(BATCH_COLUMN)
-        _run_jdbc(spark, url, props, f"DELETE FROM {table} WHERE {column} = ?", batch_id)
+        batch, writer = (dialect.quoteIdentifier(c) for c in (BATCH_COLUMN, STREAM_COLUMN))
+        _run_jdbc(spark, url, props, f"DELETE FROM {table} WHERE {batch} = ? AND {writer} = ?", batch_id, stream)
     writer = (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        .withColumn(STREAM_COLUMN, F.lit(stream))
         .write.format("jdbc")
         .option("url", url)
         .option("dbtable", table)
@@ -229,9 +233,9 @@ def jdbc_append(
         .options(**props)
         .mode("append")
     )
-    if column_types:
-        writer = writer.option("createTableColumnTypes", column_types)
-    writer.save()
+    # A key of fixed length: some databases cannot compare long texts.
+    types = ", ".join(filter(None, [column_types, f"{STREAM_COLUMN} VARCHAR(64)"]))
+    writer.option("createTableColumnTypes", types).save()
 
 
 def jdbc_writer(
@@ -243,6 +247,6 @@ def jdbc_writer(
     """A ``foreachBatch`` callback appending each batch to a JDBC table exactly once."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        jdbc_append(df, batch_id, url, table, properties, column_types=column_types)
+        jdbc_append(df, batch_id, url, table, stream_id(df), properties, column_types=column_types)
 
     return write

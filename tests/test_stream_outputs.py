@@ -82,3 +82,19 @@ def test_published_topics_hold_every_valid_event_once(spark, odd, scratch):
 def test_all_topics_publish(spark, small):
     found = {r.topic: r["count"] for r in streams.publish_clean_topics(spark, small).groupBy("topic").count().collect()}
     assert found == {f"clean_{t}": getattr(core, f"clean_{t}")(spark, small).count() for t in ("carts", "orders", "deliveries")}
+
+
+def test_the_service_fills_a_database_and_the_sales_table(spark, small, scratch):
+    """An in-process database that lives only inside this test's JVM."""
+    from basketflow.__main__ import database_targets
+    from basketflow.sources.serving import serving_scan
+    from basketflow.streaming.service import run_service
+
+    url = "jdbc:derby:memory:service;create=true"
+    sources = {t: read_message_stream(spark, small, t) for t in jobs.TOPIC_RULES}
+    outputs = run_service(sources, scratch, available_now=True, targets=database_targets(url, None), sales=True)
+    for query in outputs.queries:
+        query.awaitTermination()
+    assert serving_scan(spark, "raw_carts", url=url).count() == core.clean_carts(spark, small).count()
+    assert serving_scan(spark, "revenue_minute_windows", url=url).count() >= core.revenue_by_location(spark, small).count()
+    assert lake_merged_scan(spark, f"{scratch}/live_conversions").count() == core.order_line_items(spark, small).count()

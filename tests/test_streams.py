@@ -187,10 +187,13 @@ def test_jdbc_sink_exactly_once(spark, small, scratch):
     assert sorted(r[0] for r in served.select("order_id").collect() if r[0]) == sorted(
         r[0] for r in want.select("order_id").collect() if r[0]
     )
-    first_batch = served.where("batch_id = 0").drop("batch_id")
+    stream = served.first()["stream_id"]
+    first_batch = served.where("batch_id = 0").drop("batch_id", "stream_id")
     again = spark.createDataFrame(first_batch.collect(), first_batch.schema)
-    jdbc_append(again, 0, url, "live_orders", column_types=types)
+    jdbc_append(again, 0, url, "live_orders", stream, column_types=types)
     assert serving_scan(spark, "live_orders", url=url).count() == want.count()
+    jdbc_append(again.limit(1), 0, url, "live_orders", "another stream", column_types=types)
+    assert serving_scan(spark, "live_orders", url=url).count() == want.count() + 1
 
 
 def test_append_mode_script_emits_closed_minutes_once(spark, scratch):
