@@ -6,16 +6,18 @@ of each length, a summary whose size does not grow with the corpus, and yields
 patterns of lengths with the number of bins that follow them. Documents then find
 their place by their rank among the documents of the same length, in parallel.
 
-The search is bin completion: take the largest length left, list the fillings for
-the room beside it that no other filling dominates, and branch on them, the
-fullest first. Each first descent is a best-fit packing and serves as incumbent;
-a branch ends as soon as its bins and the space its rest needs cannot beat it. The
-search stops at the volume bound or after a given number of fillings, and then
-returns the incumbent.
+The search is bin completion: take the largest length left, complete its bin, and
+branch on how. The first descent takes the best fit each time and serves as
+incumbent. From its last bins back, every completion is then tried that no other one
+dominates and that wastes no more than a better packing may waste in all. The search
+ends when nothing is left to try, when the packing meets the volume bound, or after a
+given number of steps, and returns the incumbent.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,17 +33,6 @@ class Pattern:
     bins: int
 
 
-def _dominates(big: Filling, small: Filling) -> bool:
-    """Whether the lengths of ``small`` can be packed into places of the lengths of ``big``."""
-    if not small:
-        return True
-    first, rest = small[0], small[1:]
-    return any(
-        place >= first and _dominates(tuple(sorted((*big[:i], place - first, *big[i + 1 :]), reverse=True)), rest)
-        for i, place in enumerate(big)
-    )
-
-
 def _best_pairs(lengths: np.ndarray, left: np.ndarray, room: int, most: int) -> list[Filling]:
     """The fullest fillings of one or two lengths (ascending, with ``left`` of each) for ``room``."""
     size = int(np.searchsorted(lengths, room, "right"))
@@ -57,11 +48,11 @@ def _best_pairs(lengths: np.ndarray, left: np.ndarray, room: int, most: int) ->
     return [(int(first[i]), int(second[i])) if second[i] else (int(first[i]),) for i in chosen]
 
 
-def fillings(counts: np.ndarray, room: int, most: int = 4) -> list[Filling]:
-    """Undominated fillings for ``room``, the fullest first; ``counts[n]`` pieces of length n are left.
+def best_fit(counts: np.ndarray, room: int) -> Filling:
+    """The fullest filling for ``room`` by a quick search; ``counts[n]`` pieces of length n are left.
 
     While the room takes several of the largest lengths, these go in first; the
-    last places are searched.
+    last places, up to three lengths, are searched.
     """
     lengths = np.flatnonzero(counts)
     prefix: list[int] = []
@@ -76,70 +67,144 @@ def fillings(counts: np.ndarray, room: int, most: int = 4) -> list[Filling]:
         left[top - 1] -= copies
         keep = left > 0
         lengths, left = lengths[keep], left[keep]
-    found: list[Filling] = []
-    for tail in _best_pairs(lengths, left, room, 4 * most):
-        if not any(_dominates(other, tail) for other in found):
-            found.append(tail)
-    if found and sum(found[0]) < room:  # a third length may fit
-        better = []
-        for head in found:
-            rest = counts[lengths].copy() if not prefix else left.copy()
+    found = []
+    for head in _best_pairs(lengths, left, room, 16):
+        if sum(head) < room:  # a third length may fit
+            rest = left.copy()
             for n in head:
                 rest[np.searchsorted(lengths, n)] -= 1
-            some = rest > 0
-            more = _best_pairs(lengths[some], rest[some], room - sum(head), 1)
-            better.append(tuple(sorted((*head, *(more[0] if more else ())), reverse=True)))
-        found = sorted(set(better), key=lambda f: (-sum(f), [-n for n in f]))
-    return [tuple(sorted((*prefix, *tail), reverse=True)) for tail in found[:most]] or [tuple(prefix)]
+            more = _best_pairs(lengths[rest > 0], rest[rest > 0], room - sum(head), 1)
+            head = (*head, *(more[0] if more else ()))
+        found.append(tuple(sorted((*prefix, *head), reverse=True)))
+    return max(found, key=lambda f: (sum(f), f)) if found else tuple(prefix)
+
+
+def _dominated(filling: list[tuple[int, int]], spare: int, outside: int) -> bool:
+    """Whether a length outside could replace some of ``filling``, or join it, and leave less or easier pieces over.
+
+    Sets of lengths are the bits of a number. A length replaces lengths that add up
+    to no more than itself and at most ``spare`` less; one equal length is no change.
+    """
+    sums, of_several = 1, 0
+    for length, copies in filling:
+        for _ in range(copies):
+            of_several |= (of_several | (sums & ~1)) << length
+            sums |= sums << length
+    reach, width = sums << 1 if spare else 0, 1
+    while width < spare:
+        step = min(width, spare - width)
+        reach |= reach << step
+        width += step
+    return bool((reach | of_several) & outside)
+
+
+def undominated(counts: np.ndarray, room: int, waste: int) -> Iterator[Filling | None]:
+    """Every undominated filling of ``room`` that leaves at most ``waste``, larger lengths first.
+
+    Gives None for each step that led to no filling, so that the caller can stop.
+    """
+    lengths = [int(n) for n in np.flatnonzero(counts[: room + 1])[::-1]]
+    have = [int(counts[n]) for n in lengths]
+    below = np.append(np.cumsum((np.array(lengths, np.int64) * have)[::-1])[::-1], 0).tolist()
+    everything = sum(1 << n for n in lengths)
+
+    def extend(begin: int, chosen: list[tuple[int, int]], left: int) -> Iterator[Filling | None]:
+        for i in range(max(begin, bisect_left(lengths, -left, key=lambda n: -n)), len(lengths)):
+            if below[i] < left - waste:
+                break
+            for copies in range(min(have[i], left // lengths[i]), 0, -1):
+                yield from extend(i + 1, [*chosen, (lengths[i], copies)], left - copies * lengths[i])
+        outside = everything
+        for length, copies in chosen:
+            if copies == counts_of[length]:
+                outside &= ~(1 << length)
+        good = left <= waste and not _dominated(chosen, left, outside)
+        yield tuple(n for n, copies in chosen for _ in range(copies)) if good else None
+
+    counts_of = dict(zip(lengths, have))
+    return extend(0, [], room)
+
+
+class _Search:
+    """The bins taken so far, as (filling, bins in a row, other completions not yet tried)."""
+
+    def __init__(self, counts: np.ndarray, size: int):
+        self.counts, self.size = np.array(counts, np.int64), size
+        self.counts[0] = 0
+        self.volume = int((self.counts * np.arange(len(self.counts))).sum())
+        self.bins = 0
+        self.path: list[tuple[Filling, int, Iterator[Filling | None] | None]] = []
+
+    def bound(self) -> int:
+        return self.bins + -(-self.volume // self.size)
+
+    def _change(self, filling: Filling, bins: int) -> None:
+        used, copies = np.unique(filling, return_counts=True)
+        self.counts[used] -= bins * copies
+        self.bins += bins
+        self.volume -= bins * sum(filling)
+
+    def take(self, filling: Filling, bins: int, others: Iterator[Filling | None] | None = None) -> None:
+        self._change(filling, bins)
+        self.path.append((filling, bins, others))
+
+    def take_best_fit(self) -> None:
+        """Complete the largest length's bin by best fit, as many times as the pieces allow."""
+        largest = int(np.flatnonzero(self.counts)[-1])
+        self.counts[largest] -= 1
+        filling = (largest, *best_fit(self.counts, self.size - largest))
+        self.counts[largest] += 1
+        used, copies = np.unique(filling, return_counts=True)
+        self.take(filling, int((self.counts[used] // copies).min()))
+
+    def undo(self) -> tuple[Filling, Iterator[Filling | None] | None]:
+        """Take back the last bin."""
+        filling, bins, others = self.path.pop()
+        self._change(filling, -1)
+        if bins > 1:
+            self.path.append((filling, bins - 1, None))
+        return filling, others
+
+    def completions(self, waste: int) -> Iterator[Filling | None]:
+        largest = int(np.flatnonzero(self.counts)[-1])
+        left = self.counts.copy()
+        left[largest] -= 1
+        return (f if f is None else (largest, *f) for f in undominated(left, self.size - largest, waste))
 
 
 def plan_bins(counts: np.ndarray, size: int, budget: int = 20_000) -> list[Pattern]:
     """Patterns that hold all pieces; ``counts[n]`` is the number of pieces of length n (1 to ``size``).
 
-    ``budget`` bounds the fillings tried after the first complete packing.
+    ``budget`` bounds the steps after the first complete packing. Within it the
+    number of bins is the smallest possible.
     """
-    counts = np.array(counts, np.int64)
-    counts[0] = 0
-    volume = int((counts * np.arange(len(counts))).sum())
-    least = -(-volume // size)
-    best: list[Pattern] = []
-    best_bins = None
-    path: list[tuple[Pattern, list[Filling]]] = []  # a pattern taken, and the fillings not yet tried in its place
-    bins = tried = 0
-
-    def take(filling: Filling, sign: int = 1, times: int | None = None) -> int:
-        used, copies = np.unique(filling, return_counts=True)
-        times = times or int((counts[used] // copies).min())
-        counts[used] -= sign * times * copies
-        return times
-
-    while True:
-        alternatives: list[Filling] = []
-        if volume == 0:
-            if best_bins is None or bins < best_bins:
-                best, best_bins = [p for p, _ in path], bins
-            if best_bins == least:
-                return best
-        elif best_bins is None or bins + -(-volume // size) < best_bins:
-            largest = int(np.flatnonzero(counts)[-1])
-            counts[largest] -= 1
-            alternatives = [tuple(sorted((largest, *f), reverse=True)) for f in fillings(counts, size - largest)]
-            counts[largest] += 1
-        while not alternatives:  # go back to the last choice that has others
-            if not path:
-                return best
-            pattern, alternatives = path.pop()
-            take(pattern.lengths, -1, pattern.bins)
-            bins -= pattern.bins
-            volume += pattern.bins * sum(pattern.lengths)
-        if best_bins is not None:
-            tried += 1
-            if tried > budget:
-                return best
-        times = take(alternatives[0])
-        path.append((Pattern(alternatives[0], times), alternatives[1:]))
-        bins += times
-        volume -= times * sum(alternatives[0])
+    search = _Search(counts, size)
+    least = search.bound()
+    while search.volume:
+        search.take_best_fit()
+    best, best_bins, steps = [Pattern(f, n) for f, n, _ in search.path], search.bins, 0
+    while best_bins > least and search.path:
+        tried, others = search.undo()
+        if search.bound() >= best_bins:
+            continue
+        if others is None:
+            waste = (best_bins - 1 - search.bins) * size - search.volume
+            others = (f for f in search.completions(waste) if f is None or sorted(f) != sorted(tried))
+        for filling in others:
+            steps += 1
+            if filling or steps > budget:
+                break
+        else:
+            continue
+        if steps > budget:
+            break
+        search.take(filling, 1, others)
+        while search.volume and search.bound() < best_bins:
+            search.take_best_fit()
+            steps += 1
+        if not search.volume and search.bins < best_bins:
+            best, best_bins = [Pattern(f, n) for f, n, _ in search.path], search.bins
+    return best
 
 
 class Places:

@@ -190,6 +190,36 @@ def test_packing_is_optimal_on_small_cases():
         assert sum(p.bins for p in packing.plan_bins(np.bincount(items, minlength=31), 30)) == fewest(items, 30)
 
 
+def test_packing_finds_what_best_fit_misses():
+    """Best fit starts with 1360 + 3 x 816 and needs a third bin."""
+    counts = np.bincount([1360] + 4 * [680] + 5 * [816], minlength=4097)
+    assert sum(p.bins for p in packing.plan_bins(counts, 4096)) == 2
+
+
+@pytest.mark.parametrize("n,seed", [(60, 1), (600, 2), (6000, 3)])
+def test_packing_of_mixed_lengths_meets_the_volume_bound(n, seed):
+    rng = random.Random(seed)
+    items = [min(4096, int(rng.lognormvariate(6, 1.2)) + 1) for _ in range(n)]
+    patterns = packing.plan_bins(np.bincount(items, minlength=4097), 4096)
+    packed = [length for p in patterns for length in p.lengths for _ in range(p.bins)]
+    assert sorted(packed) == sorted(items) and all(sum(p.lengths) <= 4096 for p in patterns)
+    assert sum(p.bins for p in patterns) == max(-(-sum(items) // 4096), sum(i > 2048 for i in items))
+
+
+def test_undominated_fillings_equal_the_definition():
+    def packs(big, small):
+        return not small or any(b >= small[0] and packs([*big[:i], b - small[0], *big[i + 1 :]], small[1:]) for i, b in enumerate(big))
+
+    rng = random.Random(6)
+    for _ in range(60):
+        items, room = [rng.randrange(1, 12) for _ in range(rng.randrange(1, 8))], 14
+        every = {tuple(sorted(c, reverse=True)) for k in range(len(items) + 1) for c in itertools.combinations(items, k) if sum(c) <= room}
+        # One that another can take in is left out, unless both hold the same pieces.
+        want = {f for f in every if not any(g != f and packs(list(g), list(f)) for g in every)}
+        got = [f for f in packing.undominated(np.bincount(items, minlength=room + 1), room, room) if f is not None]
+        assert want <= set(got) and len(got) == len(set(got))
+
+
 def test_packed_sequences_hold_every_piece_without_gaps(odd, empty):
     spec = tokenizer("word_bpe_49k.json", "r")
     pieces = packed_sequences.place_pieces(packed_sequences.token_pieces(odd, spec)).collect()
