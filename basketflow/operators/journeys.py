@@ -280,6 +280,25 @@ def discount_code_usage(carts: DataFrame, first_orders: DataFrame) -> DataFrame:
     return out.withColumn("rate", F.col("converted") / F.col("carts"))
 
 
+def days_per_weekday(rows: DataFrame, time_col: str) -> DataFrame:
+    """(weekday, days): how often each weekday occurs from the first to the last UTC date of ``rows``."""
+    span = rows.where(F.col(time_col).isNotNull()).agg(F.min(utc_date(time_col)).alias("_lo"), F.max(utc_date(time_col)).alias("_hi"))
+    calendar = span.select(F.explode(F.sequence("_lo", "_hi")).alias("_d"))
+    return calendar.groupBy((F.weekday("_d") + 1).alias("weekday")).agg(F.count(F.lit(1)).alias("days"))
+
+
+def store_hour_heatmap(first_orders: DataFrame) -> DataFrame:
+    """Per (location, weekday 1=Monday, UTC hour): orders, revenue, and revenue per such day of the whole span."""
+    dated = first_orders.where(F.col("order_timestamp").isNotNull())
+    weekday = (F.weekday(utc_date("order_timestamp")) + 1).alias("weekday")
+    cells = dated.groupBy("location", weekday, utc_hour_of_day("order_timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("cart_total").alias("revenue")
+    )
+    return cells.join(days_per_weekday(dated, "order_timestamp"), "weekday").select(
+        "location", "weekday", "hour", "orders", "revenue", (F.col("revenue") / F.col("days")).alias("avg_revenue")
+    )
+
+
 def hourly_activity_profile(carts: DataFrame, first_orders: DataFrame) -> DataFrame:
     """Per (location, weekday 1=Monday, UTC hour): carts, orders and their means per such day."""
     def keyed(df, time_col, name):
@@ -296,12 +315,7 @@ def hourly_activity_profile(carts: DataFrame, first_orders: DataFrame) -> DataFr
     counts = rows.groupBy("location", "weekday", "hour").agg(
         F.sum("_c").cast("bigint").alias("carts"), F.sum("_o").cast("bigint").alias("orders")
     )
-    span = carts.where(F.col("timestamp").isNotNull()).agg(
-        F.min(utc_date("timestamp")).alias("_lo"), F.max(utc_date("timestamp")).alias("_hi")
-    )
-    calendar = span.select(F.explode(F.sequence("_lo", "_hi")).alias("_d"))
-    days = calendar.groupBy((F.weekday("_d") + 1).alias("weekday")).agg(F.count(F.lit(1)).alias("days"))
-    out = counts.join(days, "weekday", "left")
+    out = counts.join(days_per_weekday(carts, "timestamp"), "weekday", "left")
     return out.select(
         "location",
         "weekday",

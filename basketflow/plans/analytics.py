@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow import schemas
-from basketflow.operators import approx, baskets, history, journeys, revenue
+from basketflow.operators import approx, baskets, fulfilment, history, journeys, revenue, transforms
 from basketflow.operators.clean import earliest_orders
 from basketflow.operators.decode import decode_messages
 from basketflow.operators.lifecycle import abandoned_carts as abandoned_rows
@@ -16,7 +16,8 @@ from basketflow.operators.metrics import revenue_by_location as minute_revenue
 from basketflow.operators.transforms import DEFAULT_DELAY_MINUTES, DELAY_MINUTES
 from basketflow.plans.common import cleaned, kept_table
 from basketflow.plans.core import clean_carts, clean_deliveries, clean_orders, first_orders
-from basketflow.session import work_dir
+from basketflow.plans.records import flatten_catalog
+from basketflow.session import checkpoint_root, work_dir
 from basketflow.sources.lake import write_table
 from basketflow.sources.tables import read_messages, read_stores, read_table
 
@@ -104,6 +105,35 @@ def hourly_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.hourly_activity_profile(clean_carts(spark, tables_dir), first_orders(spark, tables_dir, ["location", "order_timestamp"]))
 
 
+def store_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per store, weekday and hour over the whole history."""
+    return journeys.store_hour_heatmap(first_orders(spark, tables_dir, ["location", "order_timestamp", "cart_total"]))
+
+
+def fulfilment_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and hour: orders taken, delivered and still open, to plan packing and couriers."""
+    orders = first_orders(spark, tables_dir, ["order_id", "location", "order_timestamp"])
+    return fulfilment.fulfilment_backlog(orders, cleaned(spark, tables_dir, "deliveries", []))
+
+
+def cart_recovery_list(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Customers whose latest cart was left without an order, with its total at current catalog prices.
+
+    The list is written as a table at ``path`` (default: a new folder under the
+    checkpoint root) and read back. Only listed carts are priced again.
+    """
+    checkpoint_root(spark)
+    carts = clean_carts(spark, tables_dir)
+    purchases = first_orders(spark, tables_dir, ["order_id", "user_id", "order_timestamp", "cart_total"])
+    lost = fulfilment.lost_carts(carts, cleaned(spark, tables_dir, "orders", ["cart_id"]), purchases).checkpoint()
+    baskets_lost = carts.join(lost.select("cart_id"), "cart_id", "left_semi")
+    priced = transforms.price_baskets(transforms.basket_lines(baskets_lost), flatten_catalog(spark, tables_dir))
+    listed = lost.join(priced.select("cart_id", F.col("cart_total").alias("current_total")), "cart_id", "left").select(
+        "user_id", "cart_id", "cart_time", "location", "cart_total", "current_total", "past_orders", "past_revenue"
+    )
+    return kept_table(listed, path or work_dir(spark, "cart_recovery"))
+
+
 def user_cart_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's carts grouped into sessions split by 30 idle minutes."""
     orders = cleaned(spark, tables_dir, "orders", ["cart_id"])

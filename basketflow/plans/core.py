@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from basketflow import schemas
 from basketflow.functions.text import lenient_utf8
-from basketflow.operators import lifecycle, metrics, reports
+from basketflow.operators import fulfilment, lifecycle, metrics, reports
 from basketflow.operators.clean import earliest_orders, rejection_reason, valid_totals
 from basketflow.operators.decode import decode_messages
 from basketflow.plans.common import cleaned, decoded, kept_table
 from basketflow.session import work_dir
+from basketflow.sources.lake import lake_merged_scan, merge_lake
 from basketflow.sources.tables import read_messages
 
 
@@ -185,3 +186,18 @@ def order_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_batch(from_orders, 0, path)
     write_batch(from_deliveries, 1, path)
     return lifecycle.fold_status(read_append_table(spark, path))
+
+
+def order_status_history(spark: SparkSession, tables_dir: str, path: str | None = None, buckets: int = 64) -> DataFrame:
+    """Every status change of every order, with its time and the message that caused it.
+
+    The history is a table keyed by order and status at ``path`` (default: a new folder
+    under the checkpoint root). Messages seen again replace their own rows. ``buckets``
+    divide the table by order_id, so a batch rewrites only the parts its orders fall in.
+    """
+    path = path or work_dir(spark, "order_status_history")
+    orders = valid_totals(decoded(spark, tables_dir, "orders", ["order_id", "order_timestamp", "cart_total"]))
+    deliveries = decoded(spark, tables_dir, "deliveries", ["order_id", "delivery_timestamp"])
+    changes = fulfilment.status_history(orders, deliveries)
+    merge_lake(changes.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")), path, ["order_id", "status"], "bucket")
+    return lake_merged_scan(spark, path).select(*changes.columns)

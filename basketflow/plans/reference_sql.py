@@ -699,3 +699,56 @@ LATE_ROWS_BY_TOPIC_SQL = (
     + " UNION ALL "
     + _late_sql("delivery_messages", DECODE_DELIVERIES_SQL, "delivery_timestamp", False, "deliveries")
 )
+
+ORDER_STATUS_HISTORY_SQL = f"""
+WITH e AS (
+  SELECT order_id, 'Pending' AS status, order_timestamp AS t, "partition", "offset" FROM ({DECODE_ORDERS_SQL}) WHERE cart_total >= 0
+  UNION ALL
+  SELECT order_id, 'Delivered', delivery_timestamp, "partition", "offset" FROM ({DECODE_DELIVERIES_SQL})
+)
+SELECT order_id, status, t AS changed_at, "partition", "offset", reports FROM (
+  SELECT *, count(*) OVER (PARTITION BY order_id, status) AS reports,
+    row_number() OVER (PARTITION BY order_id, status ORDER BY t ASC NULLS LAST, "partition", "offset") AS rn
+  FROM e WHERE order_id IS NOT NULL
+) WHERE rn = 1"""
+
+STORE_HOUR_HEATMAP_SQL = f"""
+WITH o AS (SELECT * FROM ({DEDUP_ORDERS_BY_ID_SQL}) WHERE order_timestamp IS NOT NULL),
+d AS (
+  SELECT isodow(day) AS weekday, count(*) AS days
+  FROM (SELECT unnest(generate_series(min(order_timestamp)::DATE, max(order_timestamp)::DATE, INTERVAL 1 DAY)) AS day FROM o) GROUP BY 1
+)
+SELECT location, weekday, hour(order_timestamp) AS hour, count(*) AS orders, sum(cart_total) AS revenue, sum(cart_total) / any_value(days) AS avg_revenue
+FROM o JOIN d ON isodow(order_timestamp) = weekday GROUP BY 1, 2, 3"""
+
+FULFILMENT_BACKLOG_SQL = f"""
+WITH o AS (
+  SELECT location, order_timestamp AS t0, greatest(order_timestamp, (
+    SELECT min(delivery_timestamp) FROM ({CLEAN_DELIVERIES_SQL}) d WHERE d.order_id = f.order_id
+  )) AS latest, EXISTS (
+    SELECT 1 FROM ({CLEAN_DELIVERIES_SQL}) d WHERE d.order_id = f.order_id AND delivery_timestamp IS NOT NULL
+  ) AS done
+  FROM ({DEDUP_ORDERS_BY_ID_SQL}) f WHERE order_id IS NOT NULL AND order_timestamp IS NOT NULL
+),
+h AS (
+  SELECT location, date_trunc('hour', t0) AS hour FROM o UNION SELECT location, date_trunc('hour', latest) FROM o WHERE done
+)
+SELECT h.location, h.hour,
+  count(*) FILTER (date_trunc('hour', t0) = h.hour) AS taken,
+  count(*) FILTER (done AND date_trunc('hour', latest) = h.hour) AS completed,
+  count(*) FILTER (date_trunc('hour', t0) <= h.hour AND NOT (done AND date_trunc('hour', latest) <= h.hour)) AS open_orders
+FROM h JOIN o ON h.location IS NOT DISTINCT FROM o.location GROUP BY h.location, h.hour"""
+
+CART_RECOVERY_LIST_SQL = f"""
+WITH p AS (SELECT * FROM ({DEDUP_ORDERS_BY_ID_SQL}) WHERE order_id IS NOT NULL),
+c AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY "timestamp" DESC, cart_id DESC) AS rn
+  FROM ({CLEAN_CARTS_SQL}) WHERE user_id IS NOT NULL AND cart_id IS NOT NULL AND "timestamp" IS NOT NULL
+)
+SELECT user_id, cart_id, "timestamp" AS cart_time, location, cart_total,
+  (SELECT b.cart_total FROM ({PRICE_BASKETS_SQL}) b WHERE b.cart_id = c.cart_id) AS current_total,
+  (SELECT count(*) FROM p WHERE p.user_id = c.user_id) AS past_orders,
+  coalesce((SELECT sum(p.cart_total) FROM p WHERE p.user_id = c.user_id), 0) AS past_revenue
+FROM c WHERE rn = 1
+  AND NOT EXISTS (SELECT 1 FROM ({CLEAN_ORDERS_SQL}) o WHERE o.cart_id = c.cart_id)
+  AND NOT EXISTS (SELECT 1 FROM p WHERE p.user_id = c.user_id AND p.order_timestamp > c."timestamp")"""

@@ -88,6 +88,10 @@ MORE = [
     ("category_revenue_minutes", sql.CATEGORY_REVENUE_MINUTES_SQL),
     ("price_baskets", sql.PRICE_BASKETS_SQL),
     ("sales_snapshot", sql.SALES_SNAPSHOT_SQL),
+    ("order_status_history", sql.ORDER_STATUS_HISTORY_SQL),
+    ("store_hour_heatmap", sql.STORE_HOUR_HEATMAP_SQL),
+    ("fulfilment_backlog", sql.FULFILMENT_BACKLOG_SQL),
+    ("cart_recovery_list", sql.CART_RECOVERY_LIST_SQL),
     ("late_rows_by_topic", sql.LATE_ROWS_BY_TOPIC_SQL),
     ("dashboard_from_lake", sql.SALES_SNAPSHOT_SQL),
 ]
