@@ -5,12 +5,13 @@ document with a smaller identifier, or before in the same one -- is removed.
 
 Every string of that length is filed under an anchor, the smallest hash among its
 32-byte grams, so equal strings meet under equal anchors wherever they occur.
-Neighbouring strings mostly share their anchor and travel as one stretch of text.
-Only stretches whose anchor occurs again are gathered; suffix ranks, doubled from
-eight bytes up to the full length, then tell exactly which strings are equal.
-
-An anchor that very many stretches share is cut into blocks, and each pair of
-blocks is compared in a task of its own. The full texts cross the network once.
+Neighbouring strings mostly share their anchor and travel as one stretch, of which
+only digests cross the network. Of equal stretches the earliest stays and the others
+are covered. Where different stretches share an anchor, as at the edges of a passage
+that many documents hold, the earliest of each kind is split into steps of eight
+strings, and steps that still differ into single strings. Steps are filed under the
+bytes that all their strings have in common, so a passage in very many documents
+spreads over tasks, and the work grows with the text, not with pairs of documents.
 
 Defined results: a null text counts as empty; texts shorter than ``length`` keep
 all bytes unless they lie in no such string; rows that share an identifier are one
@@ -19,20 +20,23 @@ document's rows and keep strings that start at the same place.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.session import checkpoint_root
 
 GRAM = 32
 CHUNK = 1 << 20
-BLOCK = 4096
-BATCH_BYTES = 1 << 20
+STEP = 8
+#: A unit is a run of neighbouring strings: ``size`` bytes from ``start``. ``at`` is the
+#: place of its anchor from there. Bytes already known to be covered have no digest.
+UNIT = "key long, digest long, id long, start long, size long, at int"
 
 
 def _window_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -44,9 +48,9 @@ def _window_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
 
 
-def stretches(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, start, size) of the stretches that together hold every ``length``-byte string once."""
-    found = []
+def stretches(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor, start, size, at) of the stretches that together hold every ``length``-byte string once."""
+    found = [(np.empty(0, np.int64),) * 4]
     for base in range(0, max(0, len(data) - length + 1), CHUNK):
         grams = np.frombuffer(data[base : base + CHUNK + length - 1], np.uint8).astype(np.uint64) + np.uint64(1)
         factor = 0x9E3779B97F4A7C15
@@ -59,69 +63,88 @@ def stretches(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
         anchor = _window_min(packed, length - GRAM + 1)
         first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
         size = np.diff(np.r_[first, len(anchor)]) + length - 1
-        found.append(((anchor[first] >> np.uint64(21)).astype(np.int64), base + first, size))
-    if not found:
-        return (np.empty(0, np.int64),) * 3
+        place = (anchor[first] & np.uint64(0x1FFFFF)).astype(np.int64)
+        found.append(((anchor[first] >> np.uint64(21)).astype(np.int64), base + first, size, place - first))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _class(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Dense ranks of pairs."""
-    return np.unique(left.astype(np.int64) * (int(right.max()) + 1) + right, return_inverse=True)[1]
+def _steps(part: bytes, at: int, length: int) -> Iterator[tuple[int, int, int, int]]:
+    """(key, digest, start, size) of a stretch in steps of eight strings, counted from its anchor."""
+    last = len(part) - length
+    for right in range(at % STEP, last + STEP, STEP):
+        low, high = max(0, right - STEP + 1), min(last, right)
+        common = part[right : right - STEP + 1 + length]
+        yield xxhash.xxh3_64_intdigest(common, right - at & 0xFFFF), xxhash.xxh3_64_intdigest(part[low : high + length]), low, high + length - low
+
+
+def _strings(part: bytes, at: int, length: int) -> Iterator[tuple[int, int, int, int]]:
+    """(key, digest, start, size) of every single string."""
+    for low in range(len(part) - length + 1):
+        string = part[low : low + length]
+        yield xxhash.xxh3_64_intdigest(string), xxhash.xxh3_64_intdigest(string, 1), low, length
+
+
+def _units(key: np.ndarray, digest: np.ndarray, doc: np.ndarray, start: np.ndarray, size: np.ndarray, at: np.ndarray, covered: np.ndarray) -> pa.RecordBatch:
+    """The units of one batch: of equal ones the earliest; all covered bytes as maximal runs."""
+    order = np.lexsort((start, doc, digest, key, covered))
+    key, digest, doc, start, size, at, covered = (x[order] for x in (key, digest, doc, start, size, at, covered))
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (digest[1:] != digest[:-1])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
+    covered |= (doc != doc[first]) | (start != start[first])
+    runs = np.flatnonzero(covered)
+    runs = runs[np.lexsort((start[runs], doc[runs]))]
+    ids, low, high = doc[runs], start[runs], start[runs] + size[runs]
+    if len(runs):
+        # Ends only grow within a document once each is raised to those before it.
+        group = np.cumsum(np.r_[0, ids[1:] != ids[:-1]])
+        shift = group * (int(high.max()) + 1)
+        reach = np.maximum.accumulate(high + shift) - shift
+        begin = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (low[1:] > reach[:-1])])
+        ids, low, high = ids[begin], low[begin], reach[np.r_[begin[1:] - 1, len(reach) - 1]]
+    own = ~covered
+    none = np.zeros(len(ids), np.int64)
+    columns = {
+        "key": np.r_[key[own], ids], "digest": pa.array(np.r_[digest[own], none], mask=np.r_[np.zeros(own.sum(), bool), np.ones(len(ids), bool)]),
+        "id": np.r_[doc[own], ids], "start": np.r_[start[own], low], "size": np.r_[size[own], high - low], "at": np.r_[at[own], none].astype(np.int32),
+    }
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
+
+
+def _file(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The stretches of (id, data) rows, filed under their anchors."""
+    for batch in batches:
+        found, digests = [], []
+        for data in batch["data"]:
+            data = data.as_py()
+            found.append(stretches(data, length))
+            view = memoryview(data)
+            digests.extend(xxhash.xxh3_64_intdigest(view[a : a + n]) for a, n in zip(found[-1][1].tolist(), found[-1][2].tolist()))
+        if found:
+            anchor, start, size, at = (np.concatenate(x) for x in zip(*found))
+            doc = np.repeat(batch["id"].to_numpy(), [len(f[0]) for f in found])
+            yield _units(anchor, np.array(digests, np.uint64).view(np.int64), doc, start, size, at, np.zeros(len(doc), bool))
+
+
+def _split(batches: Iterator[pa.RecordBatch], length: int, pieces: Callable[[bytes, int, int], Iterator[tuple]]) -> Iterator[pa.RecordBatch]:
+    """Open units, which come with their bytes as ``part``, in smaller ``pieces``; covered bytes pass through."""
+    for batch in batches:
+        key, digest, doc, start, size, covered = [], [], [], [], [], []
+        for i, begin, n, at, part in zip(*(batch[c].to_pylist() for c in ("id", "start", "size", "at", "part"))):
+            for k, d, low, bytes_long in pieces(part, at, length) if part is not None else ((0, 0, 0, n),):
+                key.append(k), digest.append(d), doc.append(i), start.append(begin + low), size.append(bytes_long), covered.append(part is None)
+        hashes = (np.array(x, np.uint64).view(np.int64) for x in (key, digest))
+        yield _units(*hashes, *(np.array(x, np.int64) for x in (doc, start, size)), np.zeros(len(doc), np.int64), np.array(covered, bool))
 
 
-def repeats(parts: list[bytes], order: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each part, the offsets of strings that an earlier part, or an earlier offset, holds too.
-
-    ``parts`` come in corpus order; parts of equal ``order`` are the same stretch.
-    """
-    sizes = np.array([len(p) for p in parts])
-    text = np.frombuffer(b"".join(parts) + bytes(length), np.uint8).astype(np.uint64)
-    for i in range(3):
-        text = (text[: -(1 << i)] << np.uint64(8 << i)) | text[1 << i :]
-    rank, width = np.unique(text, return_inverse=True)[1], 8
-    while 2 * width <= length:
-        rank = _class(rank[:-width], rank[width:])
-        width *= 2
-    starts = np.cumsum(sizes) - sizes
-    part = np.repeat(np.arange(len(parts)), sizes - length + 1)
-    offset = np.arange(len(part)) - np.repeat(np.cumsum(sizes - length + 1) - (sizes - length + 1), sizes - length + 1)
-    at = starts[part] + offset
-    _, first, same = np.unique(rank[at] * (int(rank.max()) + 1) + rank[at + length - width], return_index=True, return_inverse=True)
-    earliest = first[same]
-    again = (order[part[earliest]] != order[part]) | (offset[earliest] != offset)
-    return [offset[a:b][again[a:b]] for a, b in zip(np.searchsorted(part, np.arange(len(parts))), np.searchsorted(part, np.arange(len(parts)), "right"))]
-
-
-def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
-    """Maximal byte runs covered by strings at ``starts`` (ascending)."""
-    if not len(starts):
-        return []
-    breaks = np.flatnonzero(np.diff(starts) > length)
-    return list(zip(starts[np.r_[0, breaks + 1]].tolist(), (starts[np.r_[breaks, len(starts) - 1]] + length).tolist()))
-
-
-def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Covered runs of the stretches, which arrive sorted by anchor and pair of blocks."""
-
-    def marked(rows: list[tuple]) -> pa.RecordBatch:
-        rows.sort(key=lambda r: (r[2], r[3]))
-        places = [(r[2], r[3]) for r in rows]
-        order = np.cumsum([0] + [a != b for a, b in zip(places, places[1:])])
-        out = [(r[2], r[3] + a, r[3] + b) for r, found in zip(rows, repeats([r[4] for r in rows], order, length)) for a, b in _runs(found, length)]
-        ids, low, high = zip(*out) if out else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64())], names=["id", "low", "high"])
-
-    rows, size = [], 0
-    for batch in batches:
-        for row in zip(*[c.to_pylist() for c in batch.columns]):
-            if size > BATCH_BYTES and row[:2] != rows[-1][:2]:
-                yield marked(rows)
-                rows, size = [], 0
-            rows.append(row)
-            size += len(row[4])
-    if rows:
-        yield marked(rows)
+def _settle(units: DataFrame) -> DataFrame:
+    """Units that an earlier equal one covers, and ``open`` ones: the earliest of each kind where kinds share a key."""
+    alike = Window.partitionBy("key", "digest").orderBy("id", "start")
+    key = Window.partitionBy("key")
+    seen = units.repartition("key").withColumn("first", F.first(F.struct("id", "start")).over(alike))
+    mixed = seen.withColumn("mixed", F.min("digest").over(key) != F.max("digest").over(key))
+    covered = F.col("digest").isNull() | (F.struct("id", "start") != F.col("first"))
+    return mixed.where(covered | F.col("mixed")).select("id", "start", "size", "at", (~covered).alias("open"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
@@ -140,31 +163,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     by_id = texts.repartition(parts, "id")
     single = by_id.join(copies, "id", "left_anti")
 
-    def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for begin in range(0, len(batch), 500):
-                some = batch.iloc[begin : begin + 500]
-                found = [stretches(d, length) for d in some["data"]]
-                anchor, start, size = (np.concatenate(x) for x in zip(*found))
-                yield pd.DataFrame({"anchor": anchor, "id": np.repeat(some["id"].to_numpy(), [len(f[0]) for f in found]), "start": start, "size": size.astype(np.int32)})
-
-    filed = single.mapInPandas(file, "anchor long, id long, start long, size int").repartition(parts, "anchor")
-    again = filed.groupBy("anchor").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / F.lit(BLOCK)).cast("long")
-    met = (
-        filed.join(again, "anchor")
-        .withColumn("blocks", blocks)
-        .withColumn("own", F.pmod(F.xxhash64("id", "start"), F.col("blocks")))
-        .join(by_id, "id")
-        .withColumn("part", F.expr("substring(data, CAST(start AS INT) + 1, size)"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("anchor", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("pair"), "id", "start", "part")
-    )
-    runs = (
-        met.repartition(parts, "anchor", "pair").sortWithinPartitions("anchor", "pair")
-        .mapInArrow(lambda batches: _compare(batches, length), "id long, low long, high long")
-        .groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("runs"))
-    )
+    covered = _settle(single.mapInArrow(lambda batches: _file(batches, length), UNIT))
+    for pieces in (_steps, _strings):
+        part = F.when(F.col("open"), F.expr("substring(data, CAST(start AS INT) + 1, CAST(size AS INT))"))
+        with_bytes = covered.join(by_id, "id").select("id", "start", "size", "at", part.alias("part"))
+        covered = _settle(with_bytes.mapInArrow(lambda batches, pieces=pieces: _split(batches, length, pieces), UNIT))
+    runs = covered.where(~F.col("open")).groupBy("id").agg(F.collect_set(F.struct(F.col("start").alias("low"), (F.col("start") + F.col("size")).alias("high"))).alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
