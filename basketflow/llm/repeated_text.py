@@ -15,7 +15,8 @@ spreads over tasks, and the work grows with the text, not with pairs of document
 
 Defined results: a null text counts as empty; texts shorter than ``length`` keep
 all bytes unless they lie in no such string; rows that share an identifier are one
-document's rows and keep strings that start at the same place.
+document's rows and keep strings that start at the same place; rows without an
+identifier keep their whole text and cover nothing.
 """
 
 from __future__ import annotations
@@ -155,7 +156,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
+    everything = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
+    # Filtered before the shuffle, so that every join on the identifier reads the same one.
+    texts = everything.where(F.col("id").isNotNull())
     # A text that an earlier document repeats whole is covered whole; only its first copy is searched.
     digests = texts.where(F.length("data") >= length).select("id", F.sha2("data", 256).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
@@ -186,8 +189,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     removed += max(0, high - at)
                     at = max(at, high)
                 rows.append((doc, len(data), removed, spans, b"".join([*kept, data[at:]])))
-            yield pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    marked = by_id.join(copies.withColumn("copy", F.lit(True)), "id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
-    return marked.join(runs, "id", "left").mapInPandas(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+            yield pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"id": "Int64"})
 
+    marked = by_id.join(copies.withColumn("copy", F.lit(True)), "id", "left").join(runs, "id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
+    unnamed = everything.where(F.col("id").isNull()).withColumn("copy", F.lit(False))
+    return marked.unionByName(unnamed, allowMissingColumns=True).mapInPandas(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")

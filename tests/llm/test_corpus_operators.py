@@ -97,9 +97,10 @@ def test_near_duplicates_keep_the_smallest_document(odd, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
-def test_repeated_strings_match_brute_force(odd, empty):
+def without_repeats(texts):
+    """What removal of repeated 100-byte strings gives, by a plain walk over all texts."""
     seen, expected = set(), {}
-    for i, text in sorted(TEXTS[:-1], key=lambda x: x[0]):
+    for i, text in sorted(texts, key=lambda x: x[0]):
         data = (text or "").encode()
         covered = bytearray(len(data))
         for at in range(len(data) - 99):
@@ -108,12 +109,34 @@ def test_repeated_strings_match_brute_force(odd, empty):
             seen.add(data[at : at + 100])
         kept = bytes(b for b, c in zip(data, covered) if not c)
         expected[i] = (len(data), sum(covered), len(re.findall(b"\1+", covered)), hashlib.sha256(kept).hexdigest())
-    once = odd.dropDuplicates(["doc_id"])
-    got = {r.id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in repeated_text.remove_repeats(once).collect()}
-    assert got == expected and got[5][1] == len(BASE)
+    return expected
+
+
+def removed(docs):
+    return {r.id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in repeated_text.remove_repeats(docs).collect()}
+
+
+def test_repeated_strings_match_brute_force(odd, empty):
+    got = removed(odd.dropDuplicates(["doc_id"]))
+    assert got == without_repeats(TEXTS[:-1]) and got[5][1] == len(BASE)
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_shared_passages_match_brute_force(spark):
+    """Passages between ever-changing neighbours, cut at both ends, runs of one byte, and a row without an identifier."""
+    draw = random.Random(3)
+    passage = prose(7, 60)
+    texts = []
+    for i in range(300):
+        low, high = draw.randrange(40), len(passage) - draw.randrange(40)
+        texts.append((i, prose(1000 + i, 12) + passage[low:high] + prose(2000 + i, 12) + ("=" * draw.randrange(300) if i % 9 == 0 else "")))
+    rows = texts + [(None, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    got = removed(docs)
+    assert got.pop(None) == (len(passage), 0, 0, hashlib.sha256(passage.encode()).hexdigest())
+    assert got == without_repeats(texts)
+
+
 def test_winnowing_keeps_the_rightmost_minimum(spark):
     text = prose(5, 60) + "aaaa" * 20
     rows = spark.createDataFrame([(text,), (None,), ("short",)], "text string").select(winnowing.fingerprint("text").alias("p")).collect()
