@@ -164,7 +164,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     copies = digests.join(firsts, "digest").where("id > first").select("id").distinct().checkpoint()
     by_id = texts.repartition(parts, "id")
-    single = by_id.join(copies, "id", "left_anti")
+    # An anti join would move below the shuffle of the texts and make a second one.
+    flagged = by_id.join(copies.withColumn("copy", F.lit(True)), "id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
+    single = flagged.where(~F.col("copy")).select("id", "data")
 
     covered = _settle(single.mapInArrow(lambda batches: _file(batches, length), UNIT))
     for pieces in (_steps, _strings):
@@ -191,6 +193,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 rows.append((doc, len(data), removed, spans, b"".join([*kept, data[at:]])))
             yield pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"id": "Int64"})
 
-    marked = by_id.join(copies.withColumn("copy", F.lit(True)), "id", "left").join(runs, "id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
+    marked = flagged.join(runs, "id", "left")
     unnamed = everything.where(F.col("id").isNull()).withColumn("copy", F.lit(False))
     return marked.unionByName(unnamed, allowMissingColumns=True).mapInPandas(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
