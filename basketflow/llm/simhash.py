@@ -153,8 +153,10 @@ def fingerprint_links(prints: DataFrame, distance: int = 3, block: int = BLOCK)
     shared = variants.groupBy("variant").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     blocks = F.ceil(F.col("members") / F.lit(block)).cast("long")
     own = F.pmod(F.xxhash64("simhash"), F.col("blocks"))
+    # Spark plans with the size of the fingerprints, not of their 64 variants each, and
+    # would send all variants through the driver as one broadcast; a merge join never does.
     met = (
-        variants.join(shared, "variant")
+        variants.join(shared.hint("merge"), "variant")
         .withColumn("blocks", blocks)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))

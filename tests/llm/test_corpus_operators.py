@@ -89,6 +89,12 @@ def test_simhash_components_match_all_pairs(spark):
     assert {p: got.get(p, p) for p in signed} == label
 
 
+def test_fingerprint_variants_are_never_broadcast(spark):
+    links = simhash.fingerprint_links(spark.createDataFrame([(1,), (3,), (1 << 40,)], "simhash long"))
+    assert {frozenset(r) for r in links.collect()} >= {frozenset((1, 3))}
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_keep_the_smallest_document(odd, empty):
     found = {r.id: r.component for r in simhash.near_duplicates(odd).collect()}
     assert found[4] == found[5] == found[6] == 4 and found[1] == found[2] == found[3] == 1
