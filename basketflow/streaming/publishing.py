@@ -23,6 +23,7 @@ from basketflow.functions.text import to_json_text
 from basketflow.functions.time import utc_date
 from basketflow.operators.audit import readable_object
 from basketflow.operators.decode import decode_messages
+from basketflow.session import staged
 from basketflow.sources.lake import append_lake, missing_rows
 from basketflow.sources.manifest import read_manifest
 from basketflow.streaming.jobs import TOPIC_RULES, Trigger
@@ -70,8 +71,9 @@ def publish_clean(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         writer, spark = stream_id(batch), batch.sparkSession
-        rows = batch.persist()
-        try:
+        # Only rejected messages are needed as they came.
+        as_sent = {c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("key", "value")}
+        with staged(batch.withColumns(as_sent), f"clean-{topic}") as rows:
             bad = rows.where(F.col("reason").isNotNull()).select(*ORIGIN, "reason")
             append_lake(bad, f"{root}/dead_letters", "topic", writer, batch_id)
             good = rows.where(F.col("reason").isNull()).select(*EVENT_KEYS, F.col("clean_key").alias("key"), F.col("clean_value").alias("value"))
@@ -86,8 +88,6 @@ def publish_clean(
                 counts = [(topic, batch_id, read, published, read - rejected - published, rejected)]
                 ledger = spark.createDataFrame(counts, "topic string, batch long, read long, published long, repeated long, rejected long")
                 append_lake(ledger, f"{root}/ledger", None, writer, batch_id)
-        finally:
-            rows.unpersist()
 
     stream = clean_messages(raw, topic).writeStream.queryName(f"clean_{topic}").option("checkpointLocation", checkpoint)
     return trigger.apply(stream).foreachBatch(write).start()

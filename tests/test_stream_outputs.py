@@ -1,6 +1,7 @@
 """Stream outputs kept as lakes: the sales table, cart sessions and published topics."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from basketflow import schemas
 from basketflow.operators.decode import decode_messages
 from basketflow.operators.reports import sales_snapshot
 from basketflow.plans import analytics, core, streams
+from basketflow.session import work_dir
 from basketflow.sources.lake import append_lake, lake_merged_scan
 from basketflow.sources.manifest import read_manifest
 from basketflow.sources.tables import read_message_stream, read_messages
@@ -79,6 +81,15 @@ def test_published_topics_hold_every_valid_event_once(spark, odd, scratch):
     assert dead.select(*origin).join(read_messages(spark, odd, "orders").select(*origin), origin, "left_anti").where("value is not null and key is not null").isEmpty()
 
 
+def test_a_published_batch_is_not_cached(spark, odd, scratch):
+    cached = spark._jsc.getPersistentRDDs
+    before, during = len(cached()), []
+    stream = read_message_stream(spark, odd, "orders")
+    publish_clean(stream, "orders", scratch, f"{scratch}/ckpt", forward=lambda new: during.append(len(cached()))).awaitTermination()
+    assert during and max(during) <= before
+    assert not glob.glob(f"{work_dir(spark, 'clean-orders').rsplit('-', 1)[0]}-*")
+
+
 def test_all_topics_publish(spark, small):
     found = {r.topic: r["count"] for r in streams.publish_clean_topics(spark, small).groupBy("topic").count().collect()}
     assert found == {f"clean_{t}": getattr(core, f"clean_{t}")(spark, small).count() for t in ("carts", "orders", "deliveries")}
