@@ -8,6 +8,8 @@ tools, reads the same way, with the schemas of all its files merged.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import reduce
 
@@ -22,6 +24,8 @@ from basketflow.sources.manifest import (
 #: Planned size of a compacted file. Rewritten files come out smaller than the sum
 #: of the small ones they replace, so the plan leaves room above 128 MB.
 FILE_BYTES = 512 << 20
+#: Files that a rewriting task keeps open at once; it rarely serves more partition values.
+OPEN_FILES = 32
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -152,6 +156,22 @@ def merge_lake(changes: DataFrame, path: str, keys: list[str], bucket: str, writ
     return True
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Write each row straight to the open file of its partition value.
+
+    Otherwise a task first sorts all its rows by that value, in memory that follows the
+    size of the file. Beyond ``OPEN_FILES`` values the rest is still sorted.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _totals(rows: DataFrame, by: str, columns: list[str]) -> DataFrame:
     """(by, rows, digest) to tell whether two sets of rows are the same."""
     digest = F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
@@ -182,7 +202,8 @@ def compact_lake(spark: SparkSession, path: str, partition: str, file_bytes: int
     slots = F.broadcast(sizes.select(F.col(partition).alias("_value"), "slots"))
     slot = F.pmod(F.xxhash64("file", "row_index"), "slots")
     dealt = old.join(slots, F.col(partition).eqNullSafe(F.col("_value"))).withColumn("_slot", slot).repartition(total, partition, "_slot").select(*columns)
-    folders = write_part(dealt, path, partition)
+    with _unsorted_writes(spark):
+        folders = write_part(dealt, path, partition)
     new = scan(spark, path, replace(manifest, paths=folders), with_file=True)
     before, after = (_totals(rows, partition, columns).checkpoint() for rows in (old, new))
     both = before.alias("b").join(after.alias("a"), F.col(f"b.{partition}").eqNullSafe(F.col(f"a.{partition}")), "full")

@@ -96,6 +96,15 @@ def test_compaction_that_would_change_rows_keeps_the_old_files(spark, scratch, m
     assert [r[0] for r in held(spark, path)] == ["a", "b"]
 
 
+def test_compaction_writes_without_sorting(spark, scratch, monkeypatch):
+    path, key, seen = f"{scratch}/lake", "spark.sql.maxConcurrentOutputFileWriters", []
+    lake.append_lake(frame(spark, [("a", 1.0, DAY), ("b", 1.0, None)]), path, "day")
+    write, before = lake.write_part, spark.conf.get(key)
+    monkeypatch.setattr(lake, "write_part", lambda *args: seen.append(int(spark.conf.get(key))) or write(*args))
+    lake.compact_lake(spark, path, "day")
+    assert len(seen) == 1 and seen[0] > 0 and spark.conf.get(key) == before
+
+
 def test_erased_rows_are_gone_from_every_file(spark, scratch):
     path = f"{scratch}/lake"
     for i in range(4):
