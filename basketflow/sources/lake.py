@@ -235,9 +235,10 @@ def erase_rows(spark: SparkSession, path: str, column: str, values: DataFrame) -
     if files:
         touched = replace(manifest, paths=tuple(sorted(files)))
         before = scan(spark, path, touched, with_file=True)
-        rest = before.join(values, column, "left_anti")
-        rest = rest.repartition(*([partition] if partition else []), "file").drop("file", "row_index")
-        folders = write_part(rest, path, partition)
+        # A file belongs to one partition value, so rows rewritten where they are read fill no more files than before.
+        rest = before.join(values, column, "left_anti").drop("file", "row_index")
+        with _unsorted_writes(spark):
+            folders = write_part(rest, path, partition)
         kept = scan(spark, path, replace(manifest, paths=folders))
         removed = hits.agg(F.sum("n").alias("n")).first().n
         if before.select(F.count(F.lit(1)) - removed).first()[0] != kept.count() or not kept.join(values, column, "left_semi").isEmpty():

@@ -105,6 +105,17 @@ def test_compaction_writes_without_sorting(spark, scratch, monkeypatch):
     assert len(seen) == 1 and seen[0] > 0 and spark.conf.get(key) == before
 
 
+def test_erasure_rewrites_rows_where_they_are_read(spark, scratch, monkeypatch):
+    path, plans = f"{scratch}/lake", []
+    lake.append_lake(frame(spark, [(f"k{i}", 1.0, DAY if i % 2 else None) for i in range(20)]).repartition(4), path, "day")
+    before, files, write = held(spark, path), len(glob.glob(f"{path}/part=*/*/*.parquet")), lake.write_part
+    monkeypatch.setattr(lake, "write_part", lambda rows, *rest: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or write(rows, *rest))
+    lake.erase_rows(spark, path, "k", frame(spark, [("k1",), ("k2",)], "k string"))
+    assert len(plans) == 1 and "Repartition" not in plans[0]
+    assert held(spark, path) == [r for r in before if r[0] not in ("k1", "k2")]
+    assert len(glob.glob(f"{path}/part=*/*/*.parquet")) <= files
+
+
 def test_erased_rows_are_gone_from_every_file(spark, scratch):
     path = f"{scratch}/lake"
     for i in range(4):
