@@ -323,6 +323,21 @@ def test_encodings_hold_ids_that_decode_to_the_text(spark, odd, empty, monkeypat
     assert nothing.select(unigram.decode_column(model, "ids").alias("text")).first().text is None
 
 
+def test_words_are_solved_together_not_one_by_one(monkeypatch):
+    rng = random.Random(12)
+    words = list({"".join(rng.choice("thea én漢😀.7") for _ in range(rng.randrange(1, 90))).replace(" ", "") or "x" for _ in range(400)})
+    vocabulary = unigram.Vocabulary(tokenizer("piece_bpe_32k.model", "rb"))
+    best = {w: vocabulary.n_best_part("▁" + w, 2) for w in words}
+    searched, search = [], vocabulary.n_best_part
+    monkeypatch.setattr(vocabulary, "n_best_part", lambda part, n: searched.append(part) or search(part, n))
+    short = [w for w in words if len(w) < unigram.LONG_PART]
+    found = vocabulary.n_best(" ".join(short))
+    assert len(searched) <= 2 < len(short)
+    assert found[0] == (sum(best[w][0][0] for w in short), np.array([i for w in short for i in best[w][0][1]], "<u4").tobytes())
+    assert found[0][0] - found[1][0] == min(best[w][0][0] - best[w][1][0] for w in short if len(best[w]) > 1)
+    assert [r[0][1] for r in vocabulary.n_best_of_all(words)] == [np.array(best[w][0][1], "<u4").tobytes() for w in words]
+
+
 def test_toxicity_on_held_out_texts(spark, odd, empty):
     """The insults are made up for the test."""
     rng = random.Random(9)
